@@ -46,6 +46,8 @@ VECTOR_COL = "code_vector"
 SCALED_COL = "scaled_features"
 MODEL_FEATURES_COL = "model_features"
 PREDICTED_LABEL = "predicted_label"
+# Rows per partition of the tables the regression iterates over.
+ROWS_PER_FIT_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
@@ -168,11 +170,35 @@ class Fit:
     scale_std: list[float]  # deviation the scaler divides by
 
 
-def fit_regression(p: Prepared, rows: DataFrame, elastic_net: float, reg_param: float) -> Fit:
-    """Fit one elastic-net multinomial regression on weighted combination rows."""
+@dataclass
+class FitRows:
+    """Rows to fit on, merged to one weighted row per (label, codes) and cached."""
+
+    rows: DataFrame  # label, weight, <f>_code..., scaled_features
+    fit_std: list[float]
+
+    def release(self) -> None:
+        self.rows.unpersist()
+
+
+def fit_rows(p: Prepared, rows: DataFrame) -> FitRows:
+    """Merge combination rows that differ only in split or fold, and measure their deviations."""
     s = p.settings
     code_cols = [f + CODE_SUFFIX for f in s.features]
-    fit_std = weighted_std(rows, code_cols)
+    merged = rows.groupBy("label", *code_cols).agg(F.sum("weight").alias("weight"))
+    # Each solver iteration is one pass over these rows: few, well-filled partitions keep it cheap.
+    parts = max(1, math.ceil(merged.count() / ROWS_PER_FIT_PARTITION))
+    assembler, scaler = p.stages[-2], p.stages[-1]
+    merged = scaler.transform(assembler.transform(merged.coalesce(parts)))
+    merged = merged.select(label_column(len(p.labels)), "weight", *code_cols, SCALED_COL).cache()
+    return FitRows(merged, weighted_std(merged, code_cols))
+
+
+def fit_regression(p: Prepared, data: DataFrame | FitRows, elastic_net: float, reg_param: float) -> Fit:
+    """Fit one elastic-net multinomial regression on weighted combination rows."""
+    s = p.settings
+    data = data if isinstance(data, FitRows) else fit_rows(p, data)
+    fit_std = data.fit_std
     # scaled = code / scale_std; standardised = code / fit_std = scaled * scale_std / fit_std.
     factor = [0.0 if f == 0 or a == 0 else a / f for a, f in zip(p.std, fit_std)]
     standardizer = ElementwiseProduct(scalingVec=Vectors.dense(factor), inputCol=SCALED_COL,
@@ -181,7 +207,7 @@ def fit_regression(p: Prepared, rows: DataFrame, elastic_net: float, reg_param:
                             family="multinomial", standardization=False, fitIntercept=True,
                             elasticNetParam=elastic_net, regParam=reg_param,
                             maxIter=s.max_iter, tol=s.tol)
-    model = lr.fit(standardizer.transform(rows))
+    model = lr.fit(standardizer.transform(data.rows))
     return Fit(standardizer, model, fit_std, list(p.std))
 
 
@@ -216,14 +242,17 @@ def cross_validate(p: Prepared) -> Tuning:
     sizes = {r["fold"]: int(r["n"]) for r in
              train.groupBy("fold").agg(F.sum("weight").alias("n")).collect()}
     tasks = [(c, a, r, k) for (c, a, r) in grid for k in folds]
+    fitted_on = {k: fit_rows(p, train.where(F.col("fold") != k)) for k in folds}
 
     def run(task):
         c, a, r, k = task
-        fit = fit_regression(p, train.where(F.col("fold") != k), a, r)
+        fit = fit_regression(p, fitted_on[k], a, r)
         return c, k, evaluate(fit, train.where(F.col("fold") == k), s.metric)
 
     with ThreadPoolExecutor(max_workers=max(1, s.parallelism)) as pool:
-        results = list(pool.map(inheritable_thread_target(run), tasks))
+        results = list(pool.map(inheritable_thread_target(p.table.sparkSession)(run), tasks))
+    for data in fitted_on.values():
+        data.release()
     scores = {(c, k): v for c, k, v in results}
     fold_metrics = [(c, k, sizes.get(k, 0), scores[(c, k)]) for (c, _, _) in grid for k in folds]
     means = [sum(scores[(c, k)] for k in folds) / len(folds) for (c, _, _) in grid]

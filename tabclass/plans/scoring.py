@@ -196,10 +196,11 @@ def fit_logistic_regression(spark: SparkSession, tables_dir: str, elastic_net: f
 def regularization_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """L1 fits at each configured strength: non-zero coefficients and the minimised objective."""
     p = _prepared(spark, tables_dir)
-    rows = p.table.where((F.col("split") == "train") & F.col("scorable")).cache()
+    rows = Mdl.fit_rows(p, p.table.where((F.col("split") == "train") & F.col("scorable")))
     out = []
     for r in p.settings.reg_params:
         fit = Mdl.fit_regression(p, rows, 1.0, r)
         nonzero = int((abs(fit.lr.coefficientMatrix.toArray()) > 1e-9).sum())
-        out.append((float(r), nonzero, Mdl.objective(p, fit, rows, 1.0, r)))
+        out.append((float(r), nonzero, Mdl.objective(p, fit, rows.rows, 1.0, r)))
+    rows.release()
     return spark.createDataFrame(out, "reg_param DOUBLE, nonzero_coefficients INT, objective DOUBLE")
