@@ -255,6 +255,26 @@ def request_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("request_share", F.lit(0.0)).alias("request_share")))
 
 
+def request_latency_profile(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per UTC day of receipt: how late requests arrive after the client sent them.
+
+    Lags are ``received_at - requested_at`` in seconds; negative lags come from
+    client clocks running ahead.  Quantiles are approximate (relative rank error
+    1 / ``accuracy``) so a busy day never gathers its lags in one task.
+    """
+    lag = (F.unix_micros("received_at") - F.unix_micros("requested_at")) / F.lit(1e6)
+    day = F.expr("date_from_unix_date(CAST(floor(unix_micros(received_at) / 86400000000) AS INT))")
+    rows = tables.price_requests(spark, tables_dir).select(day.alias("day"), lag.alias("lag"))
+    q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
+    return (rows.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("requests"), q.alias("_q"), F.max("lag").alias("max_lag_seconds"),
+                 F.sum(F.when(F.col("lag") < 0, 1).otherwise(0)).cast("bigint").alias("negative_lags"),
+                 F.sum(F.when(F.col("lag") > 3600, 1).otherwise(0)).cast("bigint").alias("over_one_hour"))
+            .select("day", "requests", F.col("_q")[0].alias("p50_lag_seconds"),
+                    F.col("_q")[1].alias("p95_lag_seconds"), F.col("_q")[2].alias("p99_lag_seconds"),
+                    "max_lag_seconds", "negative_lags", "over_one_hour"))
+
+
 def dedupe_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per request_id: its earliest-received copy and the number of copies."""
     req = tables.price_requests(spark, tables_dir)

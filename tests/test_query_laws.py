@@ -157,3 +157,24 @@ def test_ingest_keeps_earliest_landings(spark, tables_dir, scratch):
     assert got == sorted(r[0] for r in exp)
     issues = queries.csv_line_issues(spark, tables_dir).agg(F.sum("lines")).collect()[0][0]
     assert issues == spark.read.parquet(f"{tables_dir}/car_csv_lines.parquet").count()
+
+
+def test_latency_profile_against_exact_quantiles(spark, tables_dir):
+    import numpy as np
+    out = {r.day: r for r in queries.request_latency_profile(spark, tables_dir).collect()}
+    _, rows = duckdb_rows(tables_dir, """SELECT CAST(timezone('UTC', received_at) AS DATE),
+      epoch_us(received_at) - epoch_us(requested_at) FROM price_requests""")
+    by_day = {}
+    for d, us in rows:
+        by_day.setdefault(d, []).append(us / 1e6)
+    assert set(out) == set(by_day)
+    for d, lags in by_day.items():
+        r = out[d]
+        lags = np.sort(np.array(lags))
+        assert r.requests == len(lags) and r.max_lag_seconds == pytest.approx(lags[-1])
+        assert r.negative_lags == int((lags < 0).sum()) and r.over_one_hour == int((lags > 3600).sum())
+        # The approximate median is a value whose rank is within 1/accuracy of the middle.
+        low = np.searchsorted(lags, r.p50_lag_seconds, side="left")
+        high = np.searchsorted(lags, r.p50_lag_seconds, side="right")
+        tol = 1 + len(lags) / 10000
+        assert low - tol <= 0.5 * len(lags) <= high + tol
