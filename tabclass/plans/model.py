@@ -46,8 +46,10 @@ VECTOR_COL = "code_vector"
 SCALED_COL = "scaled_features"
 MODEL_FEATURES_COL = "model_features"
 PREDICTED_LABEL = "predicted_label"
-# Rows per partition of the tables the regression iterates over.
-ROWS_PER_FIT_PARTITION = 100_000
+# Rows per partition of the tables the regression iterates over.  Each solver
+# iteration is one aggregation job; measured locally, one task per 50,000 rows
+# beat finer splits (fits already run concurrently across the grid).
+ROWS_PER_FIT_PARTITION = 50_000
 
 
 @dataclass(frozen=True)
@@ -187,7 +189,8 @@ def fit_rows(p: Prepared, rows: DataFrame) -> FitRows:
     code_cols = [f + CODE_SUFFIX for f in s.features]
     merged = rows.groupBy("label", *code_cols).agg(F.sum("weight").alias("weight"))
     # Each solver iteration is one pass over these rows: few, well-filled partitions keep it cheap.
-    parts = max(1, math.ceil(merged.count() / ROWS_PER_FIT_PARTITION))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = min(max(1, math.ceil(merged.count() / ROWS_PER_FIT_PARTITION)), 2 * cores)
     assembler, scaler = p.stages[-2], p.stages[-1]
     merged = scaler.transform(assembler.transform(merged.coalesce(parts)))
     merged = merged.select(label_column(len(p.labels)), "weight", *code_cols, SCALED_COL).cache()
