@@ -38,7 +38,6 @@ from pyspark.util import inheritable_thread_target
 from tabclass import config
 from tabclass.functions.split import fold_of, split_name
 from tabclass.functions.validation import all_present
-from tabclass.operators import metrics as M
 from tabclass.operators.vocabulary import collect_vocabularies, fit_vocabularies
 
 CODE_SUFFIX = "_code"

@@ -12,13 +12,13 @@ from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclass import config
 from tabclass.functions.split import is_train
 from tabclass.functions.validation import all_present
-from tabclass.operators.lookup import attach_price_range
+from tabclass.operators.lookup import attach_price_range, broadcast_if_small
 from tabclass.plans import model as Mdl
 from tabclass.plans import training as T
 from tabclass.session import work_path
@@ -204,3 +204,24 @@ def regularization_path(spark: SparkSession, tables_dir: str) -> DataFrame:
         out.append((float(r), nonzero, Mdl.objective(p, fit, rows.rows, 1.0, r)))
     rows.release()
     return spark.createDataFrame(out, "reg_param DOUBLE, nonzero_coefficients INT, objective DOUBLE")
+
+
+def model_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week of receipt (Monday, UTC) and predicted category: its share of the week's scored
+    requests next to the category's share of valid training rows, to see when retraining is due."""
+    trained = T.trained_on_evaluations(spark, tables_dir)
+    scored = (predict(trained.model, tables.price_requests(spark, tables_dir), None)
+              .where(F.col("status") == config.STATUS_SCORED))
+    day = F.expr("date_from_unix_date(CAST(floor(unix_micros(received_at) / 86400000000) AS INT))")
+    week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    counts = (scored.groupBy(week.alias("week"), F.col("predicted_category").alias("category"))
+              .agg(F.count(F.lit(1)).alias("requests")))
+    counts = counts.withColumn("request_share", F.col("requests") / F.sum("requests").over(
+        Window.partitionBy("week")))
+    valid = tables.car_evaluations(spark, tables_dir).where(all_present(config.REQUIRED_TRAINING))
+    labels = valid.groupBy(F.col(config.LABEL).alias("category")).agg(F.count(F.lit(1)).alias("n"))
+    labels = labels.select("category", (F.col("n") / F.sum("n").over(Window.partitionBy(F.lit(0))))
+                           .alias("training_share"))
+    return (counts.join(broadcast_if_small(labels), "category", "left")
+            .select("week", "category", F.col("requests").cast("bigint"), "request_share",
+                    F.coalesce("training_share", F.lit(0.0)).alias("training_share")))

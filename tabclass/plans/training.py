@@ -11,13 +11,12 @@ tuning table and the per-fold metrics are written beside the model.
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass import config
 from tabclass.functions.validation import all_present
 from tabclass.operators import metrics as M
 from tabclass.plans import model as Mdl
@@ -25,9 +24,6 @@ from tabclass.plans import storage
 from tabclass.session import table_path, work_path
 from tabclass.sources import tables
 
-REPORT_SCHEMA = "split STRING, metric STRING, value DOUBLE, elastic_net DOUBLE, reg_param DOUBLE"
-
-
 @dataclass
 class TrainedModel:
     """A saved model and the tables written beside it."""
@@ -108,10 +104,6 @@ def model_location(spark: SparkSession, source: str, settings: Mdl.TrainingSetti
     return work_path(spark, "models", f"price-{sig}-{settings.fingerprint()}")
 
 
-def evaluation_settings(**overrides) -> Mdl.TrainingSettings:
-    return replace(Mdl.TrainingSettings(), **overrides)
-
-
 def train_on_evaluations(spark: SparkSession, tables_dir: str,
                          settings: Mdl.TrainingSettings = Mdl.TrainingSettings()) -> TrainedModel:
     """Train on ``car_evaluations`` of ``tables_dir`` and save, replacing the model there."""
@@ -139,10 +131,6 @@ def trained_on_evaluations(spark: SparkSession, tables_dir: str,
     return train_on_evaluations(spark, tables_dir, settings)
 
 
-def default_settings() -> Mdl.TrainingSettings:
-    return Mdl.TrainingSettings(features=tuple(config.FEATURES), label=config.LABEL, key="eval_id")
-
-
 def fit_once(rows: DataFrame, settings: Mdl.TrainingSettings, elastic_net: float,
              reg_param: float) -> PipelineModel:
     """Fit encoders on all valid rows and one regression on the training split; no tuning."""

@@ -31,9 +31,6 @@ SCHEMAS = {
     "price_bands": PRICE_BANDS_SCHEMA,
 }
 
-# A lookup larger than this is never broadcast.
-MAX_BROADCAST_LOOKUP_ROWS = 100_000
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read Parquet table ``name`` from ``tables_dir`` with its declared schema."""

@@ -178,3 +178,16 @@ def test_latency_profile_against_exact_quantiles(spark, tables_dir):
         high = np.searchsorted(lags, r.p50_lag_seconds, side="right")
         tol = 1 + len(lags) / 10000
         assert low - tol <= 0.5 * len(lags) <= high + tol
+
+
+def test_drift_report_shares(spark, tables_dir, trained):
+    out = scoring.model_drift_report(spark, tables_dir)
+    weeks = out.groupBy("week").agg(F.sum("request_share").alias("s")).collect()
+    assert weeks and all(abs(r.s - 1) < 1e-9 for r in weeks)
+    assert all(r.week.weekday() == 0 for r in weeks)
+    total = {}
+    for r in queries.label_balance(spark, tables_dir).collect():
+        total[r.label] = total.get(r.label, 0) + r.rows
+    n = sum(total.values())
+    for r in out.select("category", "training_share").distinct().collect():
+        assert r.training_share == pytest.approx(total.get(r.category, 0) / n)
