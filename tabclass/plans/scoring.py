@@ -25,6 +25,8 @@ from tabclass.session import work_path
 from tabclass.sources import tables
 
 RESULT_COLUMNS = ["request_id", "received_at", "status", "predicted_category", "price_range"]
+RESULT_SCHEMA = ("request_id BIGINT, received_at TIMESTAMP, predicted_category STRING, price_range STRING, "
+                 "status STRING")
 
 
 def predict(model: PipelineModel, requests: DataFrame, bands: DataFrame | None,
@@ -51,14 +53,14 @@ def predict(model: PipelineModel, requests: DataFrame, bands: DataFrame | None,
 
 def score_requests(spark: SparkSession, requests: DataFrame, bands: DataFrame, model: PipelineModel,
                    output: str, keep_unseen: bool = False) -> DataFrame:
-    """Score and write: scored rows to ``output/scored``, rejected ones to ``output/rejected``.
+    """Score and write in one pass, partitioned by outcome: ``output/status=scored`` holds the
+    scored rows, the ``rejected_*`` partitions keep rejected requests apart with their status.
 
     Returns the written rows, so the result is read from storage rather than recomputed.
     """
     result = predict(model, requests, bands, keep_unseen).select(*RESULT_COLUMNS)
-    result = result.withColumn("_scored", F.col("status") == config.STATUS_SCORED)
-    result.write.mode("overwrite").partitionBy("_scored").parquet(output)
-    return spark.read.parquet(output).select(*RESULT_COLUMNS)
+    result.write.mode("overwrite").partitionBy("status").parquet(output)
+    return spark.read.schema(RESULT_SCHEMA).parquet(output).select(*RESULT_COLUMNS)
 
 
 def predict_price_ranges(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

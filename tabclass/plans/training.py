@@ -1,5 +1,6 @@
 """Train, tune, save and report: the training job.
 
+Rows missing the label or a feature are set aside in a ``rejected`` table.
 Valid rows (label and features non-null and not '') are collapsed to weighted
 combinations, encoders and scaler are fitted, the grid is scored by keyed
 cross-validation, the best candidate (first in grid order on ties) is refitted
@@ -59,6 +60,7 @@ def train(spark: SparkSession, rows: DataFrame, path: str,
           settings: Mdl.TrainingSettings = Mdl.TrainingSettings()) -> TrainedModel:
     """Run the whole training job on ``rows`` and save everything under ``path``."""
     s = settings
+    rows.where(~all_present([s.label, *s.features])).write.mode("overwrite").parquet(f"{path}/rejected")
     p = Mdl.prepare(valid_rows(rows, s), s)
     tuning = Mdl.cross_validate(p)
     best, a, r = tuning.grid[tuning.best]
