@@ -42,7 +42,7 @@ def with_keyed_split(df: DataFrame, key: str, train_percent: int = config.TRAIN_
 
 def random_split(df: DataFrame, weights: tuple[float, float] = (0.7, 0.3), seed: int = 42
                  ) -> tuple[DataFrame, DataFrame]:
-    """Seeded random split, as the original job's ``randomSplit``.
+    """Seeded random split with ``randomSplit``.
 
     The same seed on the same data and partitioning gives the same split.
     """

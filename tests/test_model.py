@@ -49,7 +49,7 @@ def test_weighted_fit_reaches_per_row_objective(spark, prepared):
     fit = Mdl.fit_regression(p, train, 0.5, 0.001)
     ours = Mdl.objective(p, fit, train, 0.5, 0.001)
 
-    # Per-row reference: expand the weights, scale, and let Spark standardise.
+    # Per-row fit: expand the weights, scale, and let Spark standardise.
     expanded = train.select("*", F.explode(F.array_repeat(F.lit(1), F.col("weight").cast("int"))).alias("_r"))
     lr = LogisticRegression(featuresCol=Mdl.SCALED_COL, labelCol="label", family="multinomial",
                             elasticNetParam=0.5, regParam=0.001, standardization=True).fit(expanded)
@@ -60,9 +60,9 @@ def test_weighted_fit_reaches_per_row_objective(spark, prepared):
     b = lr.coefficientMatrix.toArray() * (fit_std / np.array(p.std))
     probs = np.array([r.p for r in lr.transform(expanded).select(
         F.element_at(vector_to_array("probability"), F.col("label").cast("int") + 1).alias("p")).collect()])
-    reference = -np.log(probs).mean() + 0.001 * (0.5 * abs(b).sum() + 0.25 * (b ** 2).sum())
-    assert ours <= reference * (1 + 1e-3)
-    assert ours == pytest.approx(reference, rel=1e-3)
+    per_row = -np.log(probs).mean() + 0.001 * (0.5 * abs(b).sum() + 0.25 * (b ** 2).sum())
+    assert ours <= per_row * (1 + 1e-3)
+    assert ours == pytest.approx(per_row, rel=1e-3)
 
 
 def test_probabilities_and_persistence(spark, prepared, scratch):
