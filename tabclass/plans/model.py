@@ -199,7 +199,8 @@ def fit_rows(p: Prepared, rows: DataFrame) -> FitRows:
 def fit_regression(p: Prepared, data: DataFrame | FitRows, elastic_net: float, reg_param: float) -> Fit:
     """Fit one elastic-net multinomial regression on weighted combination rows."""
     s = p.settings
-    data = data if isinstance(data, FitRows) else fit_rows(p, data)
+    owned = not isinstance(data, FitRows)
+    data = fit_rows(p, data) if owned else data
     fit_std = data.fit_std
     # scaled = code / scale_std; standardised = code / fit_std = scaled * scale_std / fit_std.
     factor = [0.0 if f == 0 or a == 0 else a / f for a, f in zip(p.std, fit_std)]
@@ -210,6 +211,8 @@ def fit_regression(p: Prepared, data: DataFrame | FitRows, elastic_net: float, r
                             elasticNetParam=elastic_net, regParam=reg_param,
                             maxIter=s.max_iter, tol=s.tol)
     model = lr.fit(standardizer.transform(data.rows))
+    if owned:
+        data.release()
     return Fit(standardizer, model, fit_std, list(p.std))
 
 
