@@ -169,6 +169,9 @@ SELECT maintenance, doors, lug_boot_size, safety, car_class, sum(n) AS rows, cou
   arg_min(buying, (-n, buying)) AS top_label, max(n) AS top_rows
 FROM g GROUP BY maintenance, doors, lug_boot_size, safety, car_class HAVING count(*) >= 2"""
 
+FIRST_RECEIPTS_SQL = """SELECT request_id, requested_at, received_at, maintenance, doors, lug_boot_size, safety,
+  car_class FROM (""" + FIRST_RECEIPT_PER_REQUEST_SQL + ")"
+
 TOP_CONFIGURATIONS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY rows DESC, maintenance, doors,
   lug_boot_size, safety, car_class) AS INTEGER) AS rank, * FROM (
   SELECT maintenance, doors, lug_boot_size, safety, car_class, count(*) AS rows FROM {VALID_ROWS} v GROUP BY ALL)
@@ -199,6 +202,8 @@ def all_sql() -> dict[str, str]:
         "unseen_request_values": UNSEEN_REQUEST_VALUES_SQL,
         "request_value_drift": REQUEST_VALUE_DRIFT_SQL,
         "dedupe_requests": FIRST_RECEIPT_PER_REQUEST_SQL,
+        "stream_dedupe_requests": FIRST_RECEIPTS_SQL,
+        "stream_validate_requests": REQUEST_VALIDATION_SQL,
         "price_band_table": PRICE_BANDS_SQL,
         "price_range_join": PRICE_RANGE_PER_CATEGORY_SQL,
         "lookup_coverage": LOOKUP_COVERAGE_SQL,
