@@ -227,3 +227,26 @@ def model_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (counts.join(broadcast_if_small(labels), "category", "left")
             .select("week", "category", F.col("requests").cast("bigint"), "request_share",
                     F.coalesce("training_share", F.lit(0.0)).alias("training_share")))
+
+
+def landed_file_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing of a CSV file: its non-blank lines, the complete rows (label and five
+    features present) and the share of those the current model can score (every feature
+    value in its training vocabulary), to find feeds sending spellings the model never saw."""
+    from tabclass.sources import csv as csvsrc
+
+    trained = T.trained_on_evaluations(spark, tables_dir)
+    parsed = csvsrc.parse_csv_lines(tables.car_csv_lines(spark, tables_dir),
+                                    keep=("line_id", "file_name", "line_no", "landed_at"))
+    scored = trained.model.transform(parsed).withColumn("_status", Mdl.status_column(trained.model))
+    complete = all_present(config.REQUIRED_TRAINING)
+    scorable = complete & (F.col("_status") == config.STATUS_SCORED)
+
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    return (scored.groupBy("file_name", "landed_at")
+            .agg(F.count(F.lit(1)).alias("lines"), count_if(complete).alias("complete_rows"),
+                 count_if(scorable).alias("scorable_rows"))
+            .withColumn("scorable_share", F.when(F.col("complete_rows") > 0,
+                                                 F.col("scorable_rows") / F.col("complete_rows"))))

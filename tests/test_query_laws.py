@@ -191,3 +191,23 @@ def test_drift_report_shares(spark, tables_dir, trained):
     n = sum(total.values())
     for r in out.select("category", "training_share").distinct().collect():
         assert r.training_share == pytest.approx(total.get(r.category, 0) / n)
+
+
+def test_landed_file_coverage_brute_force(spark, tables_dir, trained):
+    from tabclass.plans import model as Mdl
+    from tabclass.sources import csv as csvsrc
+
+    out = {(r.file_name, r.landed_at): r for r in scoring.landed_file_coverage(spark, tables_dir).collect()}
+    vocab = Mdl.model_vocabularies(trained.model)
+    rows = csvsrc.parse_csv_lines(spark.read.parquet(f"{tables_dir}/car_csv_lines.parquet"),
+                                  keep=("file_name", "landed_at")).collect()
+    expect = {}
+    for r in rows:
+        e = expect.setdefault((r.file_name, r.landed_at), [0, 0, 0])
+        e[0] += 1
+        vals = [r[c] for c in ["buying", *vocab]]
+        if all(v not in (None, "") for v in vals):
+            e[1] += 1
+            if all(r[f] in set(vocab[f]) for f in vocab):
+                e[2] += 1
+    assert {k: [v.lines, v.complete_rows, v.scorable_rows] for k, v in out.items()} == expect
