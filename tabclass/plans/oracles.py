@@ -172,6 +172,14 @@ FROM g GROUP BY maintenance, doors, lug_boot_size, safety, car_class HAVING coun
 FIRST_RECEIPTS_SQL = """SELECT request_id, requested_at, received_at, maintenance, doors, lug_boot_size, safety,
   car_class FROM (""" + FIRST_RECEIPT_PER_REQUEST_SQL + ")"
 
+NOISY_ROWS_PER_FILE_SQL = f"""WITH noisy AS (SELECT maintenance, doors, lug_boot_size, safety, car_class
+  FROM {VALID_ROWS} v GROUP BY ALL HAVING count(DISTINCT buying) >= 2)
+SELECT source_file, count(*) AS valid_rows,
+  sum(CASE WHEN n.maintenance IS NOT NULL THEN 1 ELSE 0 END) AS noisy_rows,
+  sum(CASE WHEN n.maintenance IS NOT NULL THEN 1 ELSE 0 END) / count(*) AS noisy_share
+FROM {VALID_ROWS} v LEFT JOIN noisy n USING (maintenance, doors, lug_boot_size, safety, car_class)
+GROUP BY source_file"""
+
 TOP_CONFIGURATIONS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY rows DESC, maintenance, doors,
   lug_boot_size, safety, car_class) AS INTEGER) AS rank, * FROM (
   SELECT maintenance, doors, lug_boot_size, safety, car_class, count(*) AS rows FROM {VALID_ROWS} v GROUP BY ALL)
@@ -210,5 +218,6 @@ def all_sql() -> dict[str, str]:
         "feature_value_profile": VALUE_PROFILE_SQL,
         "duplicate_evaluations": DUPLICATE_EVALUATIONS_SQL,
         "conflicting_labels": CONFLICTING_LABELS_SQL,
+        "label_noise_by_file": NOISY_ROWS_PER_FILE_SQL,
         "top_configurations": TOP_CONFIGURATIONS_SQL,
     }

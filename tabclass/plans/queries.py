@@ -16,7 +16,7 @@ from tabclass.functions.split import fold_of, is_train, split_name
 from tabclass.functions.validation import all_present, with_validation
 from tabclass.operators import profiling as P
 from tabclass.operators import sketches
-from tabclass.operators.lookup import attach_price_range
+from tabclass.operators.lookup import attach_price_range, broadcast_if_small
 from tabclass.operators.vocabulary import encode_with_vocabulary, fit_vocabularies
 from tabclass.session import work_path
 from tabclass.sources import csv as csvsrc
@@ -326,6 +326,20 @@ def conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.conflicting_labels(valid_evaluations(spark, tables_dir), FEATURES, LABEL)
 
 
+def label_noise_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: valid rows, and how many of them have a feature combination that
+    carries more than one label anywhere in the data (noise no model can remove)."""
+    valid = valid_evaluations(spark, tables_dir)
+    per_label = valid.groupBy(*FEATURES, LABEL).agg(F.count(F.lit(1)).alias("n"))
+    noisy = (per_label.groupBy(*FEATURES).agg(F.count(F.lit(1)).alias("labels"))
+             .where(F.col("labels") >= 2).select(*FEATURES, F.lit(True).alias("_noisy")))
+    flagged = valid.join(broadcast_if_small(noisy), FEATURES, "left")
+    return (flagged.groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("valid_rows"),
+                 F.sum(F.when(F.col("_noisy"), 1).otherwise(0)).cast("bigint").alias("noisy_rows"))
+            .withColumn("noisy_share", F.col("noisy_rows") / F.col("valid_rows")))
+
+
 def top_configurations(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The twenty most common feature combinations among valid rows."""
     return P.top_combinations(valid_evaluations(spark, tables_dir), FEATURES, k)
