@@ -140,7 +140,7 @@ def metrics_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def save_and_reload_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Save the model, reload it in a fresh session, and score test rows with both."""
     trained = T.trained_on_evaluations(spark, tables_dir)
-    target = path or work_path(spark, "models", "price_model_copy", unique=True)
+    target = path or f"{trained.path}/shared_copy"
     trained.model.write().overwrite().save(target)
     fresh = spark.newSession()
     reloaded = PipelineModel.load(target)
