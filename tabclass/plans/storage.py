@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def location_key(spark: SparkSession, path: str) -> str:
+    """A digest of a table's qualified location only: stable while new files land in it."""
+    fs, p = _fs_and_path(spark, path)
+    return hashlib.sha1(fs.makeQualified(p).toString().encode()).hexdigest()[:16]
+
+
 def input_signature(spark: SparkSession, path: str) -> str:
     """A digest of a table's location, total size, file count and modification time."""
     fs, p = _fs_and_path(spark, path)
