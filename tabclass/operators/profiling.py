@@ -79,15 +79,32 @@ def top_combinations(valid: DataFrame, features: Sequence[str], k: int = 20) ->
                       *features, F.col("rows").cast("bigint"))
 
 
+def tie_break_key(df: DataFrame, order: str, columns: Sequence[str]) -> Column:
+    """``order`` first, then every other column by value, nulls after values, so ties resolve
+    the same way whatever the partitioning.  No field of the key is ever null."""
+    types = dict(df.dtypes)
+    parts = [F.col(order)]
+    for c in columns:
+        if c == order:
+            continue
+        if types[c] == "string":
+            parts += [F.coalesce(F.col(c), F.lit("")), F.col(c).isNull()]
+        else:
+            parts += [F.col(c).isNull(), F.coalesce(F.col(c), F.lit(0).cast(types[c]))]
+    return F.struct(*parts)
+
+
 def first_by_key(df: DataFrame, key: str, order: str, columns: Sequence[str],
                  count_as: str | None = None, latest: bool = False) -> DataFrame:
     """One row per key: the copy with the smallest (or largest) ``order``; optional copy count.
 
-    ``min_by``/``max_by`` aggregate partially on the map side, so a key with
-    many copies never gathers its rows in one task.
+    Copies tied on ``order`` are resolved by the other columns, so the pick is
+    deterministic.  ``min_by``/``max_by`` aggregate partially on the map side,
+    so a key with many copies never gathers its rows in one task.
     """
     pick = F.max_by if latest else F.min_by
-    row = pick(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("_row")
+    rank = tie_break_key(df, order, [c for c in columns if c != key])
+    row = pick(F.struct(*[F.col(c) for c in columns]), rank).alias("_row")
     aggs = [row] + ([F.count(F.lit(1)).cast("bigint").alias(count_as)] if count_as else [])
     out = df.groupBy(key).agg(*aggs)
     return out.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns if c != key],

@@ -138,11 +138,17 @@ SELECT coalesce(ts.feature, rs.feature) AS feature, coalesce(ts.value, rs.value)
   coalesce(ts.share, 0.0) AS training_share, coalesce(rs.share, 0.0) AS request_share
 FROM ts FULL OUTER JOIN rs ON ts.feature = rs.feature AND ts.value = rs.value"""
 
-FIRST_RECEIPT_PER_REQUEST_SQL = """SELECT request_id, arg_min(requested_at, received_at) AS requested_at,
-  min(received_at) AS received_at, arg_min(maintenance, received_at) AS maintenance,
-  arg_min(doors, received_at) AS doors, arg_min(lug_boot_size, received_at) AS lug_boot_size,
-  arg_min(safety, received_at) AS safety, arg_min(car_class, received_at) AS car_class, count(*) AS copies
-FROM price_requests GROUP BY request_id"""
+# Earliest receipt per request; ties broken by the other columns, each by value with nulls after values.
+FIRST_RECEIPT_PER_REQUEST_SQL = """SELECT request_id, r.requested_at, r.received_at, r.maintenance, r.doors,
+  r.lug_boot_size, r.safety, r.car_class, copies FROM (
+  SELECT request_id, count(*) AS copies, arg_min({'requested_at': requested_at, 'received_at': received_at,
+      'maintenance': maintenance, 'doors': doors, 'lug_boot_size': lug_boot_size, 'safety': safety,
+      'car_class': car_class},
+    (received_at, requested_at IS NULL, requested_at,
+     coalesce(maintenance, ''), maintenance IS NULL, coalesce(doors, ''), doors IS NULL,
+     coalesce(lug_boot_size, ''), lug_boot_size IS NULL, coalesce(safety, ''), safety IS NULL,
+     coalesce(car_class, ''), car_class IS NULL)) AS r
+  FROM price_requests GROUP BY request_id)"""
 
 PRICE_BANDS_SQL = "SELECT category, price_range FROM price_bands"
 
