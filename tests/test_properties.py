@@ -40,3 +40,26 @@ def test_first_by_key_ignores_order_and_partitioning(spark, rows, parts, seed):
         copies = [r for r in rows if r[0] == k]
         assert n == len(copies) and t == min(r[1] for r in copies)
         assert (k, t, a, b) in copies
+
+
+LINE = st.text(alphabet=st.sampled_from(list('ab ,"\t5')), min_size=0, max_size=30)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(LINE, min_size=1, max_size=25))
+def test_line_parser_equals_csv_file_scan(spark, lines):
+    import os
+    import tempfile
+
+    from tabclass.sources import csv as csvsrc
+
+    cols = ["c1", "c2", "c3"]
+    folder = tempfile.mkdtemp(prefix="csv-prop-")
+    with open(os.path.join(folder, "part.csv"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    scanned = csvsrc.read_csv_folder(spark, folder, cols)
+    table = spark.createDataFrame([(i, "f", i, t, None) for i, t in enumerate(lines)],
+                                  "line_id BIGINT, file_name STRING, line_no INT, line STRING, landed_at TIMESTAMP")
+    parsed = csvsrc.parse_csv_lines(table, cols).select(*cols)
+    assert scanned.exceptAll(parsed).count() == 0
+    assert parsed.exceptAll(scanned).count() == 0
