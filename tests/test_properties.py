@@ -63,3 +63,29 @@ def test_line_parser_equals_csv_file_scan(spark, lines):
     parsed = csvsrc.parse_csv_lines(table, cols).select(*cols)
     assert scanned.exceptAll(parsed).count() == 0
     assert parsed.exceptAll(scanned).count() == 0
+
+
+PAIRS = st.lists(st.tuples(st.integers(0, 3), st.integers(0, 4), st.integers(1, 5)), min_size=1, max_size=40)
+
+
+@settings(max_examples=10, deadline=None)
+@given(PAIRS)
+def test_metrics_agree_with_spark_evaluator(spark, pairs):
+    import pytest
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    from tabclass.operators import metrics as M
+
+    df = spark.createDataFrame([(float(a), float(b), float(w)) for a, b, w in pairs],
+                               "label DOUBLE, prediction DOUBLE, weight DOUBLE")
+    ours = {r.metric: r.value for r in
+            M.all_metrics_by_name(M.confusion_counts(df, weight="weight"), 0.0).collect()}
+    label_zero_present = any(a == 0 for a, _, _ in pairs)
+    for name, value in ours.items():
+        if name.endswith("ByLabel") and not label_zero_present:
+            continue  # Spark's evaluator raises for a label that never occurs
+        ev = MulticlassClassificationEvaluator(metricName=name, metricLabel=0.0, weightCol="weight")
+        theirs = ev.evaluate(df)
+        if theirs != theirs:  # the evaluator gives NaN where a rate's denominator is 0
+            continue
+        assert value == pytest.approx(theirs, abs=1e-9), name
