@@ -89,3 +89,16 @@ def test_metrics_agree_with_spark_evaluator(spark, pairs):
         if theirs != theirs:  # the evaluator gives NaN where a rate's denominator is 0
             continue
         assert value == pytest.approx(theirs, abs=1e-9), name
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(1, 2**63 - 1), min_size=1, max_size=50))
+def test_keyed_split_matches_formula(spark, keys):
+    from tabclass.functions import split
+
+    df = spark.createDataFrame([(k,) for k in keys], "k BIGINT")
+    got = {r.k: (r.split, r.fold) for r in split.with_keyed_split(df, "k").collect()}
+    for k in keys:
+        h = ((k % 1000003) * 2654435761 % 4294967296) % 1000003
+        train = h % 100 < 70
+        assert got[k] == ("train" if train else "test", (h // 100) % 3 if train else None)
