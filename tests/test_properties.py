@@ -102,3 +102,20 @@ def test_keyed_split_matches_formula(spark, keys):
         h = ((k % 1000003) * 2654435761 % 4294967296) % 1000003
         train = h % 100 < 70
         assert got[k] == ("train" if train else "test", (h // 100) % 3 if train else None)
+
+
+DUPS = st.lists(st.tuples(st.integers(1, 4), VALUES, VALUES, st.sampled_from(["f1", "f2", "f3"])),
+                min_size=1, max_size=30)
+
+
+@settings(max_examples=10, deadline=None)
+@given(DUPS)
+def test_duplicate_keys_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "k INT, a STRING, b STRING, src STRING")
+    got = {r.k: (r.copies, r.files, r.same_values) for r in P.duplicate_keys(df, "k", ["a", "b"], "src").collect()}
+    expected = {}
+    for k in {r[0] for r in rows}:
+        copies = [r for r in rows if r[0] == k]
+        if len(copies) >= 2:
+            expected[k] = (len(copies), len({r[3] for r in copies}), len({(r[1], r[2]) for r in copies}) == 1)
+    assert got == expected
