@@ -186,6 +186,12 @@ SELECT source_file, count(*) AS valid_rows,
 FROM {VALID_ROWS} v LEFT JOIN noisy n USING (maintenance, doors, lug_boot_size, safety, car_class)
 GROUP BY source_file"""
 
+RETRIED_REQUESTS_PER_DAY_SQL = """SELECT CAST(timezone('UTC', first) AS DATE) AS day, count(*) AS retried_requests,
+  sum(copies) AS copies, avg((epoch_us(last) - epoch_us(first)) / 1e6) AS mean_delay_seconds,
+  max((epoch_us(last) - epoch_us(first)) / 1e6) AS max_delay_seconds
+FROM (SELECT request_id, count(*) AS copies, min(received_at) AS first, max(received_at) AS last
+      FROM price_requests GROUP BY request_id HAVING count(*) >= 2) GROUP BY 1"""
+
 TOP_CONFIGURATIONS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY rows DESC, maintenance, doors,
   lug_boot_size, safety, car_class) AS INTEGER) AS rank, * FROM (
   SELECT maintenance, doors, lug_boot_size, safety, car_class, count(*) AS rows FROM {VALID_ROWS} v GROUP BY ALL)
@@ -216,6 +222,7 @@ def all_sql() -> dict[str, str]:
         "unseen_request_values": UNSEEN_REQUEST_VALUES_SQL,
         "request_value_drift": REQUEST_VALUE_DRIFT_SQL,
         "dedupe_requests": FIRST_RECEIPT_PER_REQUEST_SQL,
+        "request_retry_profile": RETRIED_REQUESTS_PER_DAY_SQL,
         "stream_dedupe_requests": FIRST_RECEIPTS_SQL,
         "stream_validate_requests": REQUEST_VALIDATION_SQL,
         "price_band_table": PRICE_BANDS_SQL,

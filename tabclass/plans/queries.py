@@ -275,6 +275,20 @@ def request_latency_profile(spark: SparkSession, tables_dir: str, accuracy: int
                     "max_lag_seconds", "negative_lags", "over_one_hour"))
 
 
+def request_retry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of first receipt: request ids received more than once, their copies, and the
+    mean and longest delay in seconds between first and last receipt, to watch client retries."""
+    per_id = (tables.price_requests(spark, tables_dir).groupBy("request_id")
+              .agg(F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("first"),
+                   F.max("received_at").alias("last"))
+              .where(F.col("copies") >= 2))
+    delay = (F.unix_micros("last") - F.unix_micros("first")) / F.lit(1e6)
+    day = F.expr("date_from_unix_date(CAST(floor(unix_micros(first) / 86400000000) AS INT))")
+    return (per_id.groupBy(day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("retried_requests"), F.sum("copies").cast("bigint").alias("copies"),
+                 F.avg(delay).alias("mean_delay_seconds"), F.max(delay).alias("max_delay_seconds")))
+
+
 def dedupe_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per request_id: its earliest-received copy and the number of copies."""
     req = tables.price_requests(spark, tables_dir)
