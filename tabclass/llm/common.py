@@ -12,6 +12,7 @@ from tabclass.session import table_path, work_path
 
 #: A run of ASCII white space, as Java and Python patterns write it.
 WHITE = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,6 +24,11 @@ def text_of(df: DataFrame, column: str = "text") -> Column:
     return F.coalesce(df[column].cast("string"), F.lit(""))
 
 
+def word_count(df: DataFrame, column: str = "text") -> Column:
+    """Number of runs without ASCII white space; none for null."""
+    return F.regexp_count(text_of(df, column), F.lit(WORD)).cast("bigint")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder in shared storage and read it back.
 
