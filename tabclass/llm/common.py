@@ -12,6 +12,8 @@ from tabclass.session import table_path, work_path
 
 #: A run of ASCII white space, as Java and Python patterns write it.
 WHITE = r"[\x20\x09-\x0D]+"
+#: Stands for a null doc_id where ids are ordered, so such rows come last.
+NO_ID = 2**63 - 1
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -41,6 +43,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_keys(docs: DataFrame) -> list[Column]:
+    """``id`` and ``text_key``, which tell apart all rows but exact repeats; a missing id is NO_ID."""
+    return [F.coalesce(docs["doc_id"], F.lit(NO_ID)).alias("id"), F.xxhash64(text_of(docs)).alias("text_key")]
+
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` named by doc_id and text_key in ``kept``, each once; columns unchanged."""
+    keys = kept.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text_key")
+    return (docs.select(F.struct("*").alias("doc"), *row_keys(docs)).join(keys, ["id", "text_key"])
+            .dropDuplicates(["id", "text_key"]).select("doc.*"))
+
+
 def numbered(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each ``by`` group from 0 without gaps, in ``order``.
 

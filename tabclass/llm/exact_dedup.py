@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tabclass.llm.common import WHITE, read_documents, stored, text_of
+from tabclass.llm.common import NO_ID, WHITE, keep_rows, read_documents, row_keys, stored, text_of
 
 #: Mean number of distinct digests in a bucket of the index; bounds what a task holds at once.
 BUCKET_DIGESTS = 1_000
-_NO_ID = 2**63 - 1
 
 INDEX_SCHEMA = ("bucket bigint, level_bits array<int>, bits binary, digests binary, "
                 "winner_ids array<bigint>, winner_rows array<bigint>, copies array<bigint>")
@@ -107,7 +106,7 @@ def _look_up(asked: pa.Table, index: pa.Table) -> pa.Table:
 def digest_rows(docs: DataFrame) -> DataFrame:
     """Per row: its id, digest and row number; the row number's high bits name the reading task."""
     digest = F.unhex(F.sha2(F.regexp_replace(text_of(docs), WHITE, " "), 256))
-    return docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), digest.alias("digest"),
+    return docs.select(*row_keys(docs), digest.alias("digest"),
                        F.monotonically_increasing_id().alias("row"))
 
 
@@ -125,7 +124,7 @@ def _bucket(buckets: int):
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: doc_id, keep_id, group_size, kept and text_sha256.
+    """Per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256 and text_key.
 
     The earlier half of the ids is the history, the later half the new delivery.
     What travels to the index is one row per digest and reading task, so a text
@@ -152,21 +151,17 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.coalesce("copies", F.lit(0)) + F.sum("own_copies").over(same)).alias("group_size"))
     back = rows.withColumn("part", F.shiftright("row", 33)).join(groups, ["digest", "part"])
     return back.select(
-        F.nullif("id", F.lit(_NO_ID)).alias("doc_id"),
-        F.nullif("winner.id", F.lit(_NO_ID)).alias("keep_id"), "group_size",
+        F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
+        F.nullif("winner.id", F.lit(NO_ID)).alias("keep_id"), "group_size",
         (F.col("row") == F.col("winner.row")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+        F.lower(F.hex("digest")).alias("text_sha256"), "text_key")
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text repeats an earlier one; columns unchanged."""
-    kept = (exact_duplicates(docs).where("kept")
-            .select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.col("text_sha256").alias("sha")))
-    rows = docs.select(F.struct("*").alias("doc"), F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"),
-                       F.sha2(F.regexp_replace(text_of(docs), WHITE, " "), 256).alias("sha"))
-    return rows.join(kept, ["id", "sha"]).dropDuplicates(["id", "sha"]).select("doc.*")
+    return keep_rows(docs, exact_duplicates(docs).where("kept"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the document that stays for its text and the number of equal texts."""
-    return exact_duplicates(read_documents(spark, tables_dir))
+    return exact_duplicates(read_documents(spark, tables_dir)).drop("text_key")
