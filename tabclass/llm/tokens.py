@@ -19,13 +19,13 @@ are ignored.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -69,46 +69,47 @@ def _tokenizer(path: str):
 
 
 # A word that ends in a letter or digit, then marks that no tokenizer rule joins to it.
-_CLOSED = re.compile(r"(.*[^\W_])([!#$%&*,.:;?|]+)", re.DOTALL)
+_CLOSED = r"^(?P<core>.*[\pL\pN])(?P<marks>[!#$%&*,.:;?|]+)$"
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and case and never joins across either
     white space or the end of a word.
 
-    A text's ids are then those of its words one after another.  Each distinct word
-    of a batch is looked up once, and each new one encoded once per task.
+    A text's ids are then those of its words one after another, and a word's those of
+    its letters and of the marks behind them.  Each distinct part is encoded once per task.
     """
 
     def __init__(self, path: str):
         self.path = path
         self.known: dict[str, bytes] = {}
 
-    def _encode_new(self, words: list[str]) -> None:
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        for word, found in zip(new, _tokenizer(self.path).encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-
-    def _parts(self, word: str) -> tuple[str, str]:
-        if "<" in word or "\u03a3" in word:  # special tokens and final sigma depend on case
-            return word, ""
-        closed = _CLOSED.fullmatch(word)
-        return (closed[1].lower(), closed[2]) if closed else (word.lower(), "")
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        new = [part for part in parts if part not in self.known]
+        for part, found in zip(new, _tokenizer(self.path).encode_batch_fast(new, add_special_tokens=False)):
+            self.known[part] = np.array(found.ids, "<u4").tobytes()
+        return [self.known[part] for part in parts]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts joined, and where each text begins in them, with a closing entry."""
         words = split_words(texts)
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        parts = [self._parts(w) for w in words.distinct.to_pylist()]
-        self._encode_new([p for pair in parts for p in pair])
-        ids = [self.known[core] + self.known[marks] for core, marks in parts]
-        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        table, begin = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(length) - length
-        sizes = length[words.codes]
+        closed = pc.extract_regex(words.distinct, pattern=_CLOSED)
+        core = pc.coalesce(pc.struct_field(closed, "core"), words.distinct)
+        # The strings of special tokens are told apart by case.
+        core = pc.if_else(pc.match_substring(core, "<"), core, pc.ascii_lower(core)).dictionary_encode()
+        marks = pc.fill_null(pc.struct_field(closed, "marks"), "").dictionary_encode()
+        ids = self._ids(core.dictionary.to_pylist())
+        other = self._ids(marks.dictionary.to_pylist())
+        length = np.fromiter(map(len, ids + other), np.int64, len(ids) + len(other)) // 4
+        table, begin = np.frombuffer(b"".join(ids + other), "<u4"), np.cumsum(length) - length
+        parts = np.stack([core.indices.to_numpy(), marks.indices.to_numpy() + len(ids)], axis=1)
+        codes = parts[words.codes].ravel()
+        sizes = length[codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(ends[-1]) + np.repeat(begin[words.codes] - ends[:-1], sizes)
-        return table[at], ends[words.starts]
+        at = np.arange(ends[-1]) + np.repeat(begin[codes] - ends[:-1], sizes)
+        return table[at], ends[2 * words.starts]
 
 
 def _block_writer(path: str, width: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
