@@ -35,6 +35,8 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the threshold agrees in at least one of the bands with probability 1 - 3e-6.
 BANDS, BAND_SIZE = 24, 4
+#: Text bytes signed at once; each takes about 30 bytes of working memory.
+PIECE_BYTES = 4_000_000
 #: Distances at which a bucket's leaders are compared with each other, so small buckets lack no pair.
 NEIGHBOURS = (1, 2, 3)
 
@@ -115,7 +117,7 @@ SIGNED = "id bigint, row bigint, text_key bigint, digest binary, size int, runs
 def _sign(repeats: bool):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", PIECE_BYTES):
                 owner, run, count = word_runs(piece["text"])
                 n = len(piece)
                 weight = count.astype(np.float64) if repeats else np.ones(len(run))
@@ -183,10 +185,10 @@ def near_duplicates(docs: DataFrame, repeats: bool = False) -> DataFrame:
     groups = stored(signed.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("node")), "nodes")
     nodes = signed.join(groups.select("node", F.col("node.row").alias("row")), "row")
     links = stored(band_links(nodes.where("size > 0").select("node", "size", "bands")), "candidates")
-    runs = nodes.select("node", "runs")
+    runs = signed.select("row", "runs")  # both joins read the same shuffled copy
     kind = "struct<id:bigint,row:bigint>"
-    checked = (links.join(runs.select(F.col("node").alias("b"), F.col("runs").alias("right")), "b")
-               .join(runs.select(F.col("node").alias("a"), F.col("runs").alias("left")), "a")
+    checked = (links.join(runs.withColumnRenamed("runs", "right"), F.col("b.row") == F.col("row")).drop("row")
+               .join(runs.withColumnRenamed("runs", "left"), F.col("a.row") == F.col("row")).drop("row")
                .mapInArrow(_similar, f"a {kind}, b {kind}"))
     classes = connected_components(checked)
     named = stored(groups.join(classes.select(F.col("a").alias("node"), F.col("b").alias("top")), "node", "left")

@@ -30,12 +30,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(found.dictionary, found.indices.to_numpy(), starts - starts[0])
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """``batch`` in pieces of about PIECE_BYTES of ``column``, so memory follows no batch size."""
+def slices(batch: pa.RecordBatch, column: str, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in pieces of about ``piece_bytes`` of ``column``, so memory follows no batch size."""
     ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(batch):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + PIECE_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + piece_bytes, "right")))
         yield batch.slice(start, stop - start)
         start = stop
