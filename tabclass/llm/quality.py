@@ -131,11 +131,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> ByteNet:
-    """Train on a seeded sample of the labelled rows of ``docs`` that are not held out."""
-    text = text_of(docs).cast("binary")
-    known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
-    sample = (docs.select("doc_id", text.alias("text")).where(F.length("text") <= TRAIN_BYTES).join(known, "doc_id")
-              .orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id", "text").limit(TRAIN_TEXTS).select("text", "quality").collect())
+    """Train on the texts of a seeded sample of the labels that are not held out."""
+    drawn = (labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
+             .orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id", "quality").limit(TRAIN_TEXTS))
+    # At most TRAIN_TEXTS ids are drawn, which bounds the broadcast.
+    sample = sorted(docs.select("doc_id", text_of(docs).cast("binary").alias("text")).where(F.length("text") <= TRAIN_BYTES)
+                    .join(F.broadcast(drawn), "doc_id").collect())
     return train([bytes(r["text"]) for r in sample], [r["quality"] for r in sample])
 
 
