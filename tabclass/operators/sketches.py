@@ -1,72 +1,30 @@
-"""Bounded-memory approximate summaries.
-
-``frequent_values`` keeps a Misra-Gries summary of ``capacity`` counters per
-column in each task (pandas over Arrow batches), so memory per task is bounded
-whatever the partition size.  The per-task summaries are then summed with a
-Spark ``groupBy``.  Each task under-counts a value by at most n_task /
-(capacity + 1), so the merged estimate is within N / (capacity + 1) of the
-exact count and every value with more rows than that is reported.
-"""
+"""Bounded-memory approximate summaries with Spark's own sketches."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NULL_TOKEN = "\u0000null"
-
-# Python task code of this module travels with the job, so workers need no install of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep positives."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summaries(columns: Sequence[str], capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = {c: pd.Series(dtype="int64") for c in columns}
-        for batch in batches:
-            for c in columns:
-                vc = batch[c].fillna(NULL_TOKEN).value_counts()
-                merged = state[c].add(vc, fill_value=0).astype("int64")
-                state[c] = _reduce(merged, capacity)
-        for c in columns:
-            s = state[c]
-            if len(s):
-                yield pd.DataFrame({"column_name": c, "value": s.index.astype(str),
-                                    "estimated_rows": s.values.astype("int64")})
-    return run
+#: Values that a column's summary tracks; a count is off by at most 3.5 N / (4 / 3 * TRACKED).
+TRACKED = 12_000
 
 
-def frequent_values(df: DataFrame, columns: Sequence[str], capacity: int = 4000,
-                    min_share: float | None = None) -> DataFrame:
-    """(column_name, value, estimated_rows) for the frequent values of each column.
+def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.0005) -> DataFrame:
+    """(column_name, value, estimated_rows) for the values with at least ``min_share`` of the rows.
 
-    Nulls are a value of their own.  With ``min_share``, estimates below
-    ``min_share * N`` are dropped (N counted in the same pass as the summaries).
+    One pass over the rows; nulls are a value of their own.
     """
-    strings = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-    summary = strings.mapInPandas(_summaries(columns, capacity),
-                                  "column_name STRING, value STRING, estimated_rows BIGINT")
-    merged = summary.groupBy("column_name", "value").agg(F.sum("estimated_rows").alias("estimated_rows"))
-    merged = merged.select("column_name",
-                           F.when(F.col("value") == NULL_TOKEN, F.lit(None)).otherwise(F.col("value")).alias("value"),
-                           F.col("estimated_rows").cast("bigint"))
-    if min_share is None:
-        return merged
-    total = df.count()
-    return merged.where(F.col("estimated_rows") >= F.lit(min_share * total))
+    most = int(1 / min_share) + 1  # no more values can have that share
+    tops = df.agg(F.count("*").alias("n"), *[
+        F.expr(f"approx_top_k(cast(`{c}` as string), {most}, {TRACKED})").alias(f"top_{i}")
+        for i, c in enumerate(columns)])
+    named = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"top_{i}").alias("top"))
+                      for i, c in enumerate(columns)])
+    return (tops.select("n", F.explode(named).alias("c")).select("n", "c.column_name", F.explode("c.top").alias("t"))
+            .where(F.col("t.count") >= F.col("n") * F.lit(min_share))
+            .select("column_name", F.col("t.item").alias("value"), F.col("t.count").alias("estimated_rows")))
 
 
 def approx_distinct_by(df: DataFrame, group: str, columns: Sequence[str], rsd: float = 0.01,

@@ -361,8 +361,7 @@ def top_configurations(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
 
 def approx_frequent_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent values of each column from bounded per-task summaries (error under 0.0005 N)."""
-    return sketches.frequent_values(tables.car_evaluations(spark, tables_dir), config.CSV_COLUMNS,
-                                    capacity=4000, min_share=0.0005)
+    return sketches.frequent_values(tables.car_evaluations(spark, tables_dir), config.CSV_COLUMNS, min_share=0.0005)
 
 
 def approx_distinct_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,17 +18,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def location_key(spark: SparkSession, path: str) -> str:
-    """A digest of a table's qualified location only: stable while new files land in it."""
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
-    return hashlib.sha1(fs.makeQualified(p).toString().encode()).hexdigest()[:16]
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
 
+def location_key(spark: SparkSession, path: str) -> str:
+    """A digest that names a table: its location and its oldest file.
 
-def input_signature(spark: SparkSession, path: str) -> str:
-    """A digest of a table's location, total size, file count and modification time."""
+    Stable while new files land in it; a table written anew at the same place gets another.
+    """
     fs, p = _fs_and_path(spark, path)
-    qualified = fs.makeQualified(p).toString()
-    summary = fs.getContentSummary(p)
-    mtime = fs.getFileStatus(p).getModificationTime()
-    text = f"{qualified}|{summary.getLength()}|{summary.getFileCount()}|{mtime}"
+    files = [s for s in (fs.listStatus(p) if fs.exists(p) else []) if s.isFile()]
+    shown = [(s.getModificationTime(), s.getPath().getName(), s.getLen()) for s in files
+             if s.getPath().getName()[0] not in "._"]
+    text = f"{fs.makeQualified(p).toString()}|{min(shown, default='')}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    fs, p = _fs_and_path(spark, path)
+    return fs.getFileStatus(p).getModificationTime()

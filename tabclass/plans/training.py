@@ -85,7 +85,9 @@ def train(spark: SparkSession, rows: DataFrame, path: str,
         "candidate INT, fold INT, validation_rows BIGINT, metric DOUBLE",
     ).coalesce(1).write.mode("overwrite").parquet(f"{path}/folds")
     p.table.unpersist()
-    return load_trained(spark, path)
+    saved = load_trained(spark, path)
+    saved.model = model  # as fitted, not as read back
+    return saved
 
 
 def load_trained(spark: SparkSession, path: str) -> TrainedModel:
@@ -97,40 +99,50 @@ def load_trained(spark: SparkSession, path: str) -> TrainedModel:
 # ---------------------------------------------------------------- model registry
 
 _LOCK = threading.Lock()
-_MEMO: dict[str, TrainedModel] = {}
+_MEMO: dict[tuple[str, str, int], TrainedModel] = {}
 
 
 def model_location(spark: SparkSession, source: str, settings: Mdl.TrainingSettings) -> str:
-    """Shared-storage folder of the model trained on ``source`` with ``settings``."""
-    sig = storage.input_signature(spark, source)
-    return work_path(spark, "models", f"price-{sig}-{settings.fingerprint()}")
+    """Shared-storage folder of the current model for the table ``source`` with ``settings``.
+
+    New rows in the table don't move it: the model stays in use until it is trained again.
+    """
+    return work_path(spark, "models", f"price-{storage.location_key(spark, source)}-{settings.fingerprint()}")
 
 
 def train_on_evaluations(spark: SparkSession, tables_dir: str,
                          settings: Mdl.TrainingSettings = Mdl.TrainingSettings()) -> TrainedModel:
     """Train on ``car_evaluations`` of ``tables_dir`` and save, replacing the model there."""
-    source = table_path(tables_dir, "car_evaluations")
-    path = model_location(spark, source, settings)
-    trained = train(spark, tables.car_evaluations(spark, tables_dir), path, settings)
+    path = model_location(spark, table_path(tables_dir, "car_evaluations"), settings)
+    return train(spark, tables.car_evaluations(spark, tables_dir), path, settings)
+
+
+def current_model(spark: SparkSession, tables_dir: str,
+                  settings: Mdl.TrainingSettings = Mdl.TrainingSettings()) -> TrainedModel:
+    """The saved model for ``tables_dir``, also when another application trained it; fits nothing.
+
+    Raises LookupError if none was saved.
+    """
+    path = model_location(spark, table_path(tables_dir, "car_evaluations"), settings)
+    done = f"{path}/folds/_SUCCESS"
+    if not storage.exists(spark, done):
+        raise LookupError(f"no trained model for {tables_dir}; run train_on_evaluations first")
+    key = (spark.sparkContext.applicationId, path, storage.modified(spark, done))
     with _LOCK:
-        _MEMO[path] = trained
-    return trained
+        if key not in _MEMO:
+            _MEMO.clear()
+            _MEMO[key] = load_trained(spark, path)
+        return _MEMO[key]
 
 
 def trained_on_evaluations(spark: SparkSession, tables_dir: str,
                            settings: Mdl.TrainingSettings = Mdl.TrainingSettings()) -> TrainedModel:
-    """The saved model for ``car_evaluations`` of ``tables_dir``; trains it if none is saved yet."""
-    source = table_path(tables_dir, "car_evaluations")
-    path = model_location(spark, source, settings)
-    with _LOCK:
-        if path in _MEMO:
-            return _MEMO[path]
-    if storage.exists(spark, f"{path}/folds/_SUCCESS"):
-        trained = load_trained(spark, path)
-        with _LOCK:
-            _MEMO[path] = trained
-        return trained
-    return train_on_evaluations(spark, tables_dir, settings)
+    """The current model for ``tables_dir``; only where none was ever saved is a first one trained."""
+    try:
+        return current_model(spark, tables_dir, settings)
+    except LookupError:
+        train_on_evaluations(spark, tables_dir, settings)
+        return current_model(spark, tables_dir, settings)
 
 
 def fit_once(rows: DataFrame, settings: Mdl.TrainingSettings, elastic_net: float,

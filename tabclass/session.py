@@ -14,18 +14,21 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, models and written tables.
 
-    Uses the cluster's ``spark.checkpoint.dir`` (or a checkpoint dir already set
-    on the SparkContext).  Only a local-mode session without one gets a fresh
+    Uses the cluster's ``spark.checkpoint.dir``, the same folder for every application,
+    so a later one finds saved models, tables and stream progress (or else a checkpoint
+    dir already set on the SparkContext).  Only a local-mode session without one gets a fresh
     temporary folder, which is then also set as its checkpoint dir.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
+        # Spark adds a random part to this for each application; what is kept here outlives it.
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: a cluster session needs a shared folder "

@@ -35,12 +35,12 @@ def test_frequent_values_error_bound(spark):
     df = spark.createDataFrame([(v,) for v in values], "c STRING").repartition(6)
     n = len(values)
     exact = Counter(values)
-    est = {r.value: r.estimated_rows for r in sketches.frequent_values(df, ["c"], capacity=200).collect()}
+    est = {r.value: r.estimated_rows for r in sketches.frequent_values(df, ["c"], min_share=0.001).collect()}
     for v, cnt in exact.items():
         if cnt >= n / 100:
             assert v in est
     for v, e in est.items():
-        assert abs(e - exact[v]) <= n / 201
+        assert abs(e - exact[v]) <= n / 2000
 
 
 def test_approx_distinct_within_five_percent(spark):
