@@ -229,6 +229,16 @@ def daily_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.sum(F.when(F.col("status") == config.STATUS_UNSEEN, 1).otherwise(0)).cast("bigint").alias("unseen")))
 
 
+def scored_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week of receipt (Monday, UTC): requests, and the shares scored, missing a value or unseen in training."""
+    day = F.expr("date_from_unix_date(CAST(floor(unix_micros(received_at) / 86400000000) AS INT))")
+    share = lambda status: F.avg((F.col("status") == status).cast("int"))
+    return (_request_status(spark, tables_dir)
+            .groupBy(F.date_sub(day, F.weekday(day)).alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("requests"), share(config.STATUS_SCORED).alias("scored_share"),
+                 share(config.STATUS_MISSING).alias("missing_share"), share(config.STATUS_UNSEEN).alias("unseen_share")))
+
+
 def unseen_request_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-empty request values absent from their feature's training vocabulary, with counts."""
     req = P.unpivot_values(tables.price_requests(spark, tables_dir), FEATURES, name="feature")

@@ -138,14 +138,16 @@ def metrics_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_and_reload_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Save the model, reload it in a fresh session, and score test rows with both."""
+    """Fit the model with its tuned parameters, save and reload it, and score test rows with both."""
     trained = T.trained_on_evaluations(spark, tables_dir)
+    tuned = trained.report.select("elastic_net", "reg_param").first()
+    fitted = T.fit_once(tables.car_evaluations(spark, tables_dir), Mdl.TrainingSettings(), *tuned)
     target = path or f"{trained.path}/shared_copy"
-    trained.model.write().overwrite().save(target)
+    fitted.write().overwrite().save(target)
     fresh = spark.newSession()
     reloaded = PipelineModel.load(target)
     rows = valid_test_rows(fresh, tables_dir).select("eval_id", *config.FEATURES)
-    first = trained.model.transform(rows).select(
+    first = fitted.transform(rows).select(
         "eval_id", *config.FEATURES, F.col(Mdl.PREDICTED_LABEL).alias("prediction_in_memory"))
     both = reloaded.transform(first)
     return both.select("eval_id", "prediction_in_memory",

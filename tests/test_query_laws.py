@@ -211,3 +211,15 @@ def test_landed_file_coverage_brute_force(spark, tables_dir, trained):
             if all(r[f] in set(vocab[f]) for f in vocab):
                 e[2] += 1
     assert {k: [v.lines, v.complete_rows, v.scorable_rows] for k, v in out.items()} == expect
+
+
+def test_weekly_shares_add_up_to_the_daily_counts(spark, tables_dir):
+    import datetime as dt
+
+    want = {}
+    for r in queries.daily_request_validation(spark, tables_dir).collect():
+        n = want.setdefault(r.day - dt.timedelta(days=r.day.weekday()), [0, 0, 0])
+        want[r.day - dt.timedelta(days=r.day.weekday())] = [n[0] + r.requests, n[1] + r.missing, n[2] + r.unseen]
+    weeks = queries.scored_share_trend(spark, tables_dir).collect()
+    assert {r.week_start: [r.requests, round(r.missing_share * r.requests), round(r.unseen_share * r.requests)] for r in weeks} == want
+    assert all(abs(r.scored_share + r.missing_share + r.unseen_share - 1) < 1e-9 for r in weeks)
