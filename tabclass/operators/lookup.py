@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup with more rows than this is joined without a broadcast.
-MAX_BROADCAST_LOOKUP_ROWS = 100_000
+# A table that holds more bytes than this is joined without a broadcast.
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
-def broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it has at most ``limit`` rows."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+def data_bytes(df: DataFrame) -> int:
+    """Bytes of all values: the length of texts, 16 for any other value, and 16 for each row."""
+    sizes = [F.coalesce(F.octet_length(f"`{c}`"), F.lit(0)) if kind == "string" else F.lit(16) for c, kind in df.dtypes]
+    row = F.lit(16).cast("bigint")
+    for size in sizes:
+        row = row + size
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
+def broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring that it has at most ``limit`` bytes."""
+    return F.broadcast(df) if data_bytes(df) <= limit else df
 
 
 def attach_price_range(df: DataFrame, bands: DataFrame, category: str = "predicted_category",

@@ -27,11 +27,10 @@ def share_within(rows: str, *partition: str) -> Column:
     return F.col(rows) / F.sum(rows).over(w)
 
 
-def value_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value, rows, share) with null as its own value."""
-    counts = (unpivot_values(df, columns).groupBy("column_name", "value")
-              .agg(F.count(F.lit(1)).alias("rows")))
-    return counts.withColumn("share", share_within("rows", "column_name"))
+def value_profile(df: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:
+    """(name, value, rows, share) with null as its own value; every column has all of the table's rows."""
+    return (unpivot_values(df, columns, name).groupBy(name, "value").agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("share", F.col("rows") / F.lit(max(1, df.count()))))
 
 
 def label_mix(df: DataFrame, group: str, label: str = "buying", out_group: str | None = None) -> DataFrame:
@@ -46,14 +45,14 @@ def duplicate_keys(df: DataFrame, key: str, values: Sequence[str], source: str)
 
     Copies agree when every value column is either null on all of them or
     non-null on all of them with one distinct value (two nulls count as equal).
+    The values travel as two 64-bit hashes with different salts, not as texts.
     """
-    same = F.lit(True)
-    aggs = [F.count(F.lit(1)).alias("copies"), F.countDistinct(source).alias("files")]
-    for v in values:
-        aggs += [F.min(v).alias(f"_min_{v}"), F.max(v).alias(f"_max_{v}"), F.count(v).alias(f"_n_{v}")]
-        same = same & ((F.col(f"_n_{v}") == 0) |
-                       ((F.col(f"_n_{v}") == F.col("copies")) & (F.col(f"_min_{v}") == F.col(f"_max_{v}"))))
-    return (df.groupBy(key).agg(*aggs).where(F.col("copies") >= 2)
+    parts = [part for v in values for part in (F.col(v), F.col(v).isNull())]
+    rows = df.select(key, source, *[F.xxhash64(F.lit(salt), *parts).alias(f"_h{salt}") for salt in (1, 2)])
+    aggs = [F.count(F.lit(1)).alias("copies"), F.countDistinct(source).alias("files"),
+            *[f(h).alias(f"{n}{h}") for h in ("_h1", "_h2") for n, f in (("_min", F.min), ("_max", F.max))]]
+    same = (F.col("_min_h1") == F.col("_max_h1")) & (F.col("_min_h2") == F.col("_max_h2"))
+    return (rows.groupBy(key).agg(*aggs).where(F.col("copies") >= 2)
               .select(key, F.col("copies").cast("bigint"), F.col("files").cast("bigint"),
                       same.alias("same_values")))
 

@@ -10,11 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Vocabulary tables larger than this are joined without a broadcast.
-MAX_BROADCAST_VOCABULARY_ROWS = 200_000
+from tabclass.operators.lookup import MAX_BROADCAST_BYTES, data_bytes
+from tabclass.operators.ordering import numbered
+
+# A value on at least this share of a column's rows is frequent: a column has at most 10,000 such values.
+FREQUENT_SHARE = 0.0001
+# Longer values count as rare, which bounds the bytes of the frequent ones.
+LONGEST_FREQUENT = 1_000
 # Upper bound on a vocabulary held inside a fitted model (entries per column).
 MAX_MODEL_VOCABULARY = 5_000_000
 
@@ -36,15 +41,27 @@ def value_counts(df: DataFrame, columns: Sequence[str], weight: str | None = Non
 
 def rank_vocabulary(counts: DataFrame) -> DataFrame:
     """Code each (column_name, value, rows) by rows descending, then value ascending."""
-    order = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("value").asc())
-    return counts.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
+    ranked = numbered(counts.withColumn("_fewer", -F.col("rows")), ["column_name"], ["_fewer", "value"], "code")
+    return ranked.select("column_name", "value", "rows", F.col("code").cast("int").alias("code"))
 
 
 def fit_vocabularies(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
-    """(column_name, value, code, rows): the vocabulary of each column."""
+    """(column_name, value, rows, code): the vocabulary of each column, as a stored table."""
     return rank_vocabulary(value_counts(df, columns, weight))
 
 
+def code_deviations(vocab: DataFrame) -> DataFrame:
+    """(column_name, std_dev): sample standard deviation of the codes over the rows that were counted.
+
+    The vocabulary says how many rows have each code, so the rows are not read again.
+    """
+    means = vocab.groupBy("column_name").agg(
+        F.sum("rows").alias("_n"), (F.sum(F.col("rows") * F.col("code").cast("double")) / F.sum("rows")).alias("_mean"))
+    squares = F.sum(F.col("rows") * (F.col("code") - F.col("_mean")) ** 2)
+    return (vocab.join(F.broadcast(means), "column_name").groupBy("column_name", "_n").agg(squares.alias("_squares"))
+            .select("column_name", F.sqrt(F.try_divide("_squares", F.col("_n") - 1)).alias("std_dev")))
+
+
 def collect_vocabularies(vocab: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Values of each column ordered by code, for building a fitted model.
 
@@ -60,31 +77,42 @@ def collect_vocabularies(vocab: DataFrame, columns: Sequence[str]) -> dict[str,
     return {c: [v for _, v in sorted(out.get(c, []))] for c in columns}
 
 
-def small_enough_to_broadcast(vocab: DataFrame, limit: int = MAX_BROADCAST_VOCABULARY_ROWS) -> bool:
-    """True when the vocabulary has at most ``limit`` rows (counted, not guessed)."""
-    return vocab.limit(limit + 1).count() <= limit
-
-
-def encode_with_vocabulary(df: DataFrame, vocab: DataFrame, columns: Sequence[str],
-                           suffix: str = "_code") -> DataFrame:
+def encode_with_vocabulary(df: DataFrame, vocab: DataFrame, columns: Sequence[str], suffix: str = "_code",
+                           max_broadcast: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Append ``<column><suffix>``: the code of each value by exact text, null if unseen.
 
-    The vocabulary is joined once per column; it is broadcast only when its row
-    count is under a checked limit, otherwise the join is left to the planner
-    (adaptive skew handling splits hot values).
+    Vocabularies of up to ``max_broadcast`` bytes are broadcast.  Of larger ones only the
+    frequent values are, and rows with other values are joined with the rest, so a
+    frequent value never gathers its rows in one task.
     """
-    codes = vocab.select("column_name", "value", F.col("code").cast("double").alias("code"))
-    use_broadcast = small_enough_to_broadcast(codes)
+    whole = data_bytes(vocab) <= max_broadcast
     out = df
     for c in columns:
-        one = codes.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}"))
-        if use_broadcast:
-            one = F.broadcast(one)
-        out = out.join(one, out[c] == one[f"_v_{c}"], "left").drop(f"_v_{c}")
+        own = vocab.where(F.col("column_name") == c).select(
+            F.col("value").alias("_value"), F.col("code").cast("double").alias(f"{c}{suffix}"), "rows")
+        if whole:
+            out = _join_values(out, own, c)
+            continue
+        rows = own.agg(F.sum("rows")).first()[0] or 0
+        frequent = (F.col("rows") >= FREQUENT_SHARE * rows) & (F.octet_length("_value") <= LONGEST_FREQUENT)
+        out = _join_rare(_join_values(out, own.where(frequent), c), own.where(~frequent), c, f"{c}{suffix}")
     return out
 
 
+def _join_values(df: DataFrame, codes: DataFrame, column: str) -> DataFrame:
+    return df.join(F.broadcast(codes.drop("rows")), df[column] == F.col("_value"), "left").drop("_value")
+
+
+def _join_rare(df: DataFrame, codes: DataFrame, column: str, code: str) -> DataFrame:
+    """Fill ``code`` where it is null; rows that have one are spread by a hash of the row."""
+    open_ = F.when(F.col(code).isNull(), F.col(column))
+    rows = df.withColumn("_open", open_).withColumn(
+        "_spread", F.when(F.col("_open").isNull(), F.xxhash64(*df.columns)).otherwise(F.xxhash64("_open")))
+    rare = codes.select("_value", F.xxhash64("_value").alias("_hash"), F.col(code).alias("_rare"))
+    return (rows.join(rare, (F.col("_spread") == F.col("_hash")) & (F.col("_open") == F.col("_value")), "left")
+            .withColumn(code, F.coalesce(code, "_rare")).select(*df.columns))
+
+
 def decode_codes(df: DataFrame, code: str, labels: Sequence[str], out: str) -> DataFrame:
     """Map label codes back to label text; a code outside the vocabulary fails the job."""
     from pyspark.ml.feature import IndexToString

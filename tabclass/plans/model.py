@@ -57,7 +57,9 @@ class TrainingSettings:
 
     features: tuple[str, ...] = tuple(config.FEATURES)
     label: str = config.LABEL
-    key: str = "eval_id"
+    # Splits and folds derive from this column; without one they are drawn at random from ``seed``.
+    key: str | None = "eval_id"
+    seed: int = 42
     elastic_net_params: tuple[float, ...] = tuple(config.ELASTIC_NET_PARAMS)
     reg_params: tuple[float, ...] = tuple(config.REG_PARAMS)
     metric: str = config.METRIC
@@ -82,9 +84,13 @@ class TrainingSettings:
 
 def combination_table(valid: DataFrame, s: TrainingSettings) -> DataFrame:
     """Weighted distinct (split, fold, label, features) combinations of valid rows."""
-    split = split_name(s.key, s.train_percent)
-    fold = F.when(split == "train", fold_of(s.key, s.num_folds))
+    if s.key is None:
+        split = F.when(F.rand(s.seed) * 100 < s.train_percent, "train").otherwise("test")
+        fold = F.floor(F.rand(s.seed + 1) * s.num_folds).cast("int")
+    else:
+        split, fold = split_name(s.key, s.train_percent), fold_of(s.key, s.num_folds)
     return (valid.select(split.alias("split"), fold.alias("fold"), s.label, *s.features)
+            .withColumn("fold", F.when(F.col("split") == "train", F.col("fold")))
             .groupBy("split", "fold", s.label, *s.features)
             .agg(F.count(F.lit(1)).alias("weight")))
 
@@ -186,14 +192,15 @@ def fit_rows(p: Prepared, rows: DataFrame) -> FitRows:
     """Merge combination rows that differ only in split or fold, and measure their deviations."""
     s = p.settings
     code_cols = [f + CODE_SUFFIX for f in s.features]
-    merged = rows.groupBy("label", *code_cols).agg(F.sum("weight").alias("weight"))
+    grouped = rows.groupBy("label", *code_cols).agg(F.sum("weight").alias("weight")).cache()
     # Each solver iteration is one pass over these rows: few, well-filled partitions keep it cheap.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    parts = min(max(1, math.ceil(merged.count() / ROWS_PER_FIT_PARTITION)), 2 * cores)
+    parts = max(1, math.ceil(grouped.count() / ROWS_PER_FIT_PARTITION))
     assembler, scaler = p.stages[-2], p.stages[-1]
-    merged = scaler.transform(assembler.transform(merged.coalesce(parts)))
+    merged = scaler.transform(assembler.transform(grouped.coalesce(parts)))
     merged = merged.select(label_column(len(p.labels)), "weight", *code_cols, SCALED_COL).cache()
-    return FitRows(merged, weighted_std(merged, code_cols))
+    found = FitRows(merged, weighted_std(merged, code_cols))
+    grouped.unpersist()
+    return found
 
 
 def fit_regression(p: Prepared, data: DataFrame | FitRows, elastic_net: float, reg_param: float) -> Fit:

@@ -17,7 +17,7 @@ from tabclass.functions.validation import all_present, with_validation
 from tabclass.operators import profiling as P
 from tabclass.operators import sketches
 from tabclass.operators.lookup import attach_price_range, broadcast_if_small
-from tabclass.operators.vocabulary import encode_with_vocabulary, fit_vocabularies
+from tabclass.operators.vocabulary import code_deviations, encode_with_vocabulary, fit_vocabularies
 from tabclass.session import work_path
 from tabclass.sources import csv as csvsrc
 from tabclass.sources import tables
@@ -158,7 +158,7 @@ def train_split_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows with ``<feature>_code`` and ``label`` codes (all values are in the vocabularies)."""
     valid = valid_evaluations(spark, tables_dir)
-    vocab = fit_vocabularies(valid, [LABEL, *FEATURES]).cache()
+    vocab = fit_vocabularies(valid, [LABEL, *FEATURES])
     out = encode_with_vocabulary(valid, vocab, [LABEL, *FEATURES])
     return out.withColumnRenamed(f"{LABEL}_code", "label")
 
@@ -171,7 +171,7 @@ def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests encoded with the training vocabularies; null code when null, '' or unseen."""
-    vocab = feature_vocabulary_table(spark, tables_dir).cache()
+    vocab = feature_vocabulary_table(spark, tables_dir)
     out = encode_with_vocabulary(tables.price_requests(spark, tables_dir), vocab, FEATURES)
     return out.select("request_id", "received_at", *[f"{f}_code" for f in FEATURES])
 
@@ -182,25 +182,19 @@ def assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("eval_id", F.array(*[F.col(f"{f}_code") for f in FEATURES]).alias("features"))
 
 
-def _feature_std(encoded: DataFrame) -> list[float]:
-    row = encoded.agg(*[F.stddev_samp(f"{f}_code").alias(f) for f in FEATURES]).collect()[0]
-    return [float(row[f]) if row[f] is not None else 0.0 for f in FEATURES]
-
-
 def feature_std_devs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample standard deviation of each feature's code over valid rows."""
-    encoded = encoded_valid_rows(spark, tables_dir)
-    wide = encoded.agg(*[F.stddev_samp(f"{f}_code").alias(f) for f in FEATURES])
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.lit(i).alias("position"), F.col(f).alias("std_dev"))
-        for i, f in enumerate(FEATURES)])).alias("_s")).select("_s.*")
+    places = spark.createDataFrame(list(zip(FEATURES, range(len(FEATURES)))), "feature string, position int")
+    found = code_deviations(feature_vocabulary_table(spark, tables_dir)).withColumnRenamed("column_name", "feature")
+    return places.join(F.broadcast(found), "feature", "left").select("feature", "position", "std_dev")
 
 
 def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid row's codes divided by the feature deviations (0 where a deviation is 0)."""
-    encoded = encoded_valid_rows(spark, tables_dir).cache()
-    std = _feature_std(encoded)
-    slots = [F.col(f"{f}_code") * F.lit(0.0 if s == 0 else 1.0 / s) for f, s in zip(FEATURES, std)]
+    vocab = feature_vocabulary_table(spark, tables_dir)
+    std = {r["column_name"]: r["std_dev"] for r in code_deviations(vocab).collect()}
+    encoded = encode_with_vocabulary(valid_evaluations(spark, tables_dir), vocab, FEATURES)
+    slots = [F.col(f"{f}_code") * F.lit(1.0 / std[f] if std.get(f) else 0.0) for f in FEATURES]
     return encoded.select("eval_id", F.array(*slots).alias("features"))
 
 
@@ -208,7 +202,7 @@ def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _request_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests with status against the training vocabularies of valid rows."""
-    vocab = feature_vocabulary_table(spark, tables_dir).cache()
+    vocab = feature_vocabulary_table(spark, tables_dir)
     enc = encode_with_vocabulary(tables.price_requests(spark, tables_dir), vocab, FEATURES)
     unseen = F.lit(False)
     for f in FEATURES:
@@ -252,13 +246,9 @@ def unseen_request_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each feature value among valid training rows versus accepted requests."""
-    train = (P.unpivot_values(valid_evaluations(spark, tables_dir), FEATURES, name="feature")
-             .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("t_rows"))
-             .withColumn("training_share", P.share_within("t_rows", "feature")))
     accepted = tables.price_requests(spark, tables_dir).where(all_present(FEATURES))
-    req = (P.unpivot_values(accepted, FEATURES, name="feature")
-           .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("r_rows"))
-           .withColumn("request_share", P.share_within("r_rows", "feature")))
+    train, req = (P.value_profile(rows, FEATURES, name="feature").select("feature", "value", F.col("share").alias(share))
+                  for rows, share in ((valid_evaluations(spark, tables_dir), "training_share"), (accepted, "request_share")))
     return (train.join(req, ["feature", "value"], "full")
             .select("feature", "value",
                     F.coalesce("training_share", F.lit(0.0)).alias("training_share"),

@@ -24,6 +24,8 @@ from tabclass.plans import model as Mdl
 from tabclass.plans import storage
 from tabclass.session import table_path, work_path
 from tabclass.sources import tables
+from tabclass.sources.csv import read_csv_folder
+
 
 @dataclass
 class TrainedModel:
@@ -90,6 +92,12 @@ def train(spark: SparkSession, rows: DataFrame, path: str,
     return saved
 
 
+def train_on_csv_folder(spark: SparkSession, csv_dir: str, path: str,
+                        settings: Mdl.TrainingSettings = Mdl.TrainingSettings(key=None)) -> TrainedModel:
+    """Train on the headerless CSV files in ``csv_dir``, split at random by the settings' seed, and save under ``path``."""
+    return train(spark, read_csv_folder(spark, csv_dir), path, settings)
+
+
 def load_trained(spark: SparkSession, path: str) -> TrainedModel:
     return TrainedModel(path, PipelineModel.load(f"{path}/model"),
                         spark.read.parquet(f"{path}/report"), spark.read.parquet(f"{path}/tuning"),

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -49,6 +49,17 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join([checkpoint_root(spark), "tabclass", *names])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder in shared storage and read it back.
+
+    Cuts the lineage: later steps reread files instead of recomputing, also
+    after an executor is lost.
+    """
+    path = work_path(df.sparkSession, "steps", name, unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet table ``name`` inside ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -1,6 +1,9 @@
 """Vocabulary order: count descending, ties by code point; nulls ignored."""
 
-from tabclass.operators.vocabulary import collect_vocabularies, encode_with_vocabulary, fit_vocabularies
+import statistics
+
+from tabclass.operators.vocabulary import (code_deviations, collect_vocabularies, encode_with_vocabulary,
+                                           fit_vocabularies)
 
 
 def test_frequency_then_code_point_order(spark):
@@ -28,3 +31,24 @@ def test_encode_unseen_gets_null(spark):
     rows = spark.createDataFrame([("a",), ("n",), (None,), ("b",)], "v STRING")
     out = encode_with_vocabulary(rows, vocab, ["v"]).collect()
     assert sorted((r.v, r.v_code) for r in out if r.v) == [("a", 0.0), ("b", 1.0), ("n", None)]
+
+
+def test_frequent_and_rare_values_are_joined_apart(spark):
+    # 20,000 values occur once, so they are rare; "hot" and a value too long to broadcast are not.
+    long = "x" * 2_000
+    rows = spark.range(20_000).selectExpr("string(id) AS v", "id % 3 AS other").union(
+        spark.range(9_000).selectExpr(f"CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN '{long}' END", "id"))
+    vocab = fit_vocabularies(rows, ["v"])
+    asked = rows.union(spark.createDataFrame([("never seen", 1)], "v STRING, other BIGINT"))
+    found = encode_with_vocabulary(asked, vocab, ["v"], max_broadcast=0)
+    whole = encode_with_vocabulary(asked, vocab, ["v"])
+    assert found.columns == whole.columns == ["v", "other", "v_code"]
+    assert found.exceptAll(whole).count() == whole.exceptAll(found).count() == 0
+    assert found.where("v_code IS NULL").count() == 3_001
+
+
+def test_deviations_come_from_the_counts(spark):
+    rows = spark.createDataFrame([(v, "same", None) for v in "aaaabbbcd"], "v STRING, w STRING, n STRING")
+    found = {r.column_name: r.std_dev for r in code_deviations(fit_vocabularies(rows, ["v", "w", "n"])).collect()}
+    assert found.keys() == {"v", "w"} and found["w"] == 0
+    assert abs(found["v"] - statistics.stdev([0] * 4 + [1] * 3 + [2, 3])) < 1e-12
