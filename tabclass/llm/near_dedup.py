@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -37,7 +37,7 @@ SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 4
 #: Text bytes signed at once; each takes about 30 bytes of working memory.
 PIECE_BYTES = 4_000_000
-#: Distances at which a bucket's leaders are compared with each other, so small buckets lack no pair.
+#: Distances at which the leaders of a bucket's parts are compared with each other.
 NEIGHBOURS = (1, 2, 3)
 
 
@@ -143,27 +143,39 @@ def _sign(repeats: bool):
 def band_links(nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes to compare, from the nodes' bands.
 
-    Within a band's bucket every node is paired with a leader.  A bucket is first cut
-    into as many parts as a shuffle has partitions, each with a leader of its own;
-    then the leaders are paired with the bucket's leader and with near neighbours.  So
-    the pairs grow with a bucket's size, not its square, and no task gets a whole large
-    bucket.  Leaders are drawn anew for each third of the bands, so texts that are similar
-    to each other but not to one leader meet in another band.
+    Within a band's bucket every node is paired with the bucket's leader: the node whose
+    buckets hold the most nodes in all.  Variants of one text can be similar to that text
+    alone and not to each other; the text itself is then in the largest bucket of every band
+    and leads it.
+
+    For similar texts that no leader links, a bucket is also cut into as many parts as a
+    shuffle has partitions.  Nodes are paired with a leader drawn for their part, and those
+    leaders with near neighbours, which are all others in a small bucket.  So the pairs grow
+    with a bucket's size, not its square, and no task gets a whole large bucket.  These
+    leaders are drawn anew for each third of the bands.
     """
     parts = max(64, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    rows = (nodes.select("node", "size", F.posexplode("bands").alias("band", "key"))
-            .withColumn("draw", F.xxhash64(F.col("band") % 3, "node"))
-            .withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)))
-            .withColumn("own", F.struct("draw", "node", "size")))
-    local = rows.withColumn("lead", F.min("own").over(Window.partitionBy("key", "part"))).select("key", "own", "lead")
+    rows = nodes.select("node", "size", F.posexplode("bands").alias("band", "key"))
+    # Stored before they are joined, so that a bucket with very many nodes can be split.
+    shared = stored(rows.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1"), "buckets")
+    members = stored(rows.join(shared, "key"), "bucket-nodes")
+    drawn = (members.withColumn("reach", F.sum("nodes").over(Window.partitionBy("node")))
+             .select("key", F.struct(-F.col("reach"), "node", "size").alias("rank"),
+                     F.struct(F.xxhash64(F.col("band") % 3, "node").alias("draw"), "node", "size").alias("own")))
+    heads = stored(drawn.groupBy("key").agg(F.min("rank").alias("lead")), "bucket-leaders")
+    part = F.pmod(F.xxhash64("own.node"), F.lit(parts))
+    local = drawn.select("key", "own", F.min("own").over(Window.partitionBy("key", part)).alias("lead"))
     leaders = Window.partitionBy("key").orderBy("own")
-    upper = (local.where(F.col("own") == F.col("lead")).select("key", "own")
-             .select("own", F.first("own").over(leaders).alias("lead"),
-                     *[F.lag("own", n).over(leaders).alias(f"near{n}") for n in NEIGHBOURS]))
-    pair = lambda other: F.struct(F.least("own.node", f"{other}.node").alias("a"), F.greatest("own.node", f"{other}.node").alias("b"),
-                                  (F.least("own.size", f"{other}.size") >= SIMILARITY * F.greatest("own.size", f"{other}.size")).alias("can"))
-    found = (local.select(pair("lead").alias("p"))
-             .unionByName(upper.select(F.explode(F.array(pair("lead"), *[pair(f"near{n}") for n in NEIGHBOURS])).alias("p"))))
+    upper = (local.where(F.col("own") == F.col("lead"))
+             .select("own", *[F.lag("own", n).over(leaders).alias(f"near{n}") for n in NEIGHBOURS]))
+
+    def pair(other: str) -> Column:
+        small, large = F.least("own.size", f"{other}.size"), F.greatest("own.size", f"{other}.size")
+        return F.struct(F.least("own.node", f"{other}.node").alias("a"), F.greatest("own.node", f"{other}.node").alias("b"),
+                        (small >= SIMILARITY * large).alias("can")).alias("p")
+
+    found = (drawn.join(heads, "key").select(pair("lead")).unionByName(local.select(pair("lead")))
+             .unionByName(upper.select(F.explode(F.array(*[pair(f"near{n}") for n in NEIGHBOURS])).alias("p"))))
     return found.select("p.*").where("can AND a < b").select("a", "b").distinct()
 
 
