@@ -1,14 +1,11 @@
-"""Helpers shared by the corpus operators: table access, stored steps and distributed numbering."""
+"""Helpers shared by the corpus operators: the documents table, their texts and rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from tabclass.session import table_path, work_path
+from tabclass.session import table_path
 
 #: A run of ASCII white space, as Java and Python patterns write it.
 WHITE = r"[\x20\x09-\x0D]+"
@@ -31,18 +28,6 @@ def word_count(df: DataFrame, column: str = "text") -> Column:
     return F.regexp_count(text_of(df, column), F.lit(WORD)).cast("bigint")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder in shared storage and read it back.
-
-    Cuts the lineage: later steps reread files instead of recomputing, also
-    after an executor is lost.
-    """
-    spark = df.sparkSession
-    path = work_path(spark, "steps", name, unique=True)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def row_keys(docs: DataFrame) -> list[Column]:
     """``id`` and ``text_key``, which tell apart all rows but exact repeats; a missing id is NO_ID."""
     return [F.coalesce(docs["doc_id"], F.lit(NO_ID)).alias("id"), F.xxhash64(text_of(docs)).alias("text_key")]
@@ -53,24 +38,3 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     keys = kept.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text_key")
     return (docs.select(F.struct("*").alias("doc"), *row_keys(docs)).join(keys, ["id", "text_key"])
             .dropDuplicates(["id", "text_key"]).select("doc.*"))
-
-
-def numbered(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each ``by`` group from 0 without gaps, in ``order``.
-
-    Rows are dealt by range over group and order, so a large group spreads over
-    many tasks.  Only the row count of each (task, group) pair is added up
-    centrally: at most as many rows as there are tasks and groups together,
-    which bounds the broadcast.  ``by`` columns must not be null.
-    """
-    ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    dealt = stored(ordered.withColumn("_row", F.monotonically_increasing_id()), f"numbered-{name}")
-    part = F.shiftright("_row", 33).alias("_part")
-    runs = dealt.groupBy(part, *by).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
-    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = runs.select("_part", *by, "_first",
-                         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    return (dealt.withColumn("_part", F.shiftright("_row", 33))
-            .join(F.broadcast(starts), ["_part", *by])
-            .withColumn(name, F.col("_row") - F.col("_first") + F.col("_before"))
-            .select(*df.columns, name))

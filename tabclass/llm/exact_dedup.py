@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tabclass.llm.common import NO_ID, WHITE, keep_rows, read_documents, row_keys, stored, text_of
+from tabclass.llm.common import NO_ID, WHITE, keep_rows, read_documents, row_keys, text_of
+from tabclass.session import stored
 
 #: Mean number of distinct digests in a bucket of the index; bounds what a task holds at once.
 BUCKET_DIGESTS = 1_000

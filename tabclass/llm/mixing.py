@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tabclass.llm.common import read_documents, stored, text_of, word_count
+from tabclass.llm.common import read_documents, text_of, word_count
+from tabclass.session import stored
 
 #: Weights of the sources in their order, repeated as often as needed.
 WEIGHTS = (3, 1, 2)

@@ -27,9 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tabclass.llm.common import NO_ID, keep_rows, read_documents, row_keys, stored, text_of
+from tabclass.llm.common import NO_ID, keep_rows, read_documents, row_keys, text_of
 from tabclass.llm.components import connected_components
 from tabclass.llm.words import slices, split_words
+from tabclass.session import stored
 
 RUN_WORDS = 5
 SIMILARITY = 0.8

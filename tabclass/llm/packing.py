@@ -18,7 +18,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.llm.common import numbered, read_documents, stored, word_count
+from tabclass.llm.common import read_documents, word_count
+from tabclass.operators.ordering import numbered
+from tabclass.session import stored
 
 #: Longest sequence: also the most entries that the length histogram can have.
 MAX_LENGTH = 2_048
