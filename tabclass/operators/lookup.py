@@ -10,8 +10,9 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def data_bytes(df: DataFrame) -> int:
-    """Bytes of all values: the length of texts, 16 for any other value, and 16 for each row."""
-    sizes = [F.coalesce(F.octet_length(f"`{c}`"), F.lit(0)) if kind == "string" else F.lit(16) for c, kind in df.dtypes]
+    """Bytes of all values: the length of texts and binaries, 16 for any other value, and 16 for each row."""
+    sizes = [F.coalesce(F.octet_length(f"`{c}`"), F.lit(0)) if kind in ("string", "binary") else F.lit(16)
+             for c, kind in df.dtypes]
     row = F.lit(16).cast("bigint")
     for size in sizes:
         row = row + size
