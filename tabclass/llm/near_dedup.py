@@ -30,6 +30,7 @@ from pyspark.sql.window import Window
 from tabclass.llm.common import NO_ID, keep_rows, read_documents, row_keys, text_of
 from tabclass.llm.components import connected_components
 from tabclass.llm.words import slices, split_words
+from tabclass.operators.lookup import MAX_BROADCAST_BYTES, data_bytes
 from tabclass.session import stored
 
 RUN_WORDS = 5
@@ -141,6 +142,24 @@ def _sign(repeats: bool):
     return sign
 
 
+def keep_marked(df: DataFrame, marked: DataFrame, column: str, slots: int | None = None) -> DataFrame:
+    """The rows of ``df`` whose ``column`` occurs in ``marked``, found without a shuffle of ``df``.
+
+    The values to keep are broadcast as one bit each; where the bits are too large, a plain
+    semi-join does the same.  Row numbers are dense enough to be bits themselves.  Hashes are
+    first folded into ``slots`` bits, so that a few other rows stay as well.
+    """
+    number = F.pmod(F.col(column), F.lit(slots)) if slots else F.col(column)
+    at = F.bitmap_bit_position(number)
+    bits = stored(marked.groupBy(F.bitmap_bucket_number(number).alias("bucket"))
+                  .agg(F.bitmap_construct_agg(at).alias("bits")), "marked")
+    if data_bytes(bits) > MAX_BROADCAST_BYTES:
+        return df.join(marked.select(column), column, "left_semi")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    there = (F.col("bucket") == F.bitmap_bucket_number(number)) & (F.getbit(byte, (at % 8).cast("int")) == 1)
+    return df.join(F.broadcast(bits), there, "left_semi")
+
+
 def band_links(nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes to compare, from the nodes' bands.
 
@@ -159,7 +178,8 @@ def band_links(nodes: DataFrame) -> DataFrame:
     rows = nodes.select("node", "size", F.posexplode("bands").alias("band", "key"))
     # Stored before they are joined, so that a bucket with very many nodes can be split.
     shared = stored(rows.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1"), "buckets")
-    members = stored(rows.join(shared, "key"), "bucket-nodes")
+    # Most buckets hold one node; with 16 bits for each other bucket, few of their rows are shuffled.
+    members = stored(keep_marked(rows, shared, "key", 16 * shared.count() or 1).join(shared, "key"), "bucket-nodes")
     drawn = (members.withColumn("reach", F.sum("nodes").over(Window.partitionBy("node")))
              .select("key", F.struct(-F.col("reach"), "node", "size").alias("rank"),
                      F.struct(F.xxhash64(F.col("band") % 3, "node").alias("draw"), "node", "size").alias("own")))
@@ -196,9 +216,11 @@ def near_duplicates(docs: DataFrame, repeats: bool = False) -> DataFrame:
                                 F.monotonically_increasing_id().alias("row")).mapInArrow(_sign(repeats), SIGNED), "signatures")
     # Texts with the same runs are one node, named by its first row, so copies are never compared.
     groups = stored(signed.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("node")), "nodes")
-    nodes = signed.join(groups.select("node", F.col("node.row").alias("row")), "row")
-    links = stored(band_links(nodes.where("size > 0").select("node", "size", "bands")), "candidates")
-    runs = signed.select("row", "runs")  # both joins read the same shuffled copy
+    nodes = keep_marked(signed.where("size > 0").select(F.struct("id", "row").alias("node"), "row", "size", "bands"),
+                        groups.select("node.row"), "row")
+    links = stored(band_links(nodes.select("node", "size", "bands")), "candidates")
+    # Both joins read the same shuffled copy.
+    runs = keep_marked(signed.select("row", "runs"), links.select(F.explode(F.array("a.row", "b.row")).alias("row")), "row")
     kind = "struct<id:bigint,row:bigint>"
     checked = (links.join(runs.withColumnRenamed("runs", "right"), F.col("b.row") == F.col("row")).drop("row")
                .join(runs.withColumnRenamed("runs", "left"), F.col("a.row") == F.col("row")).drop("row")
