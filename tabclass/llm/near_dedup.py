@@ -4,8 +4,10 @@ A text is the set of its runs of five words; each run is an element with a weigh
 Darts are thrown at every element's weight region by a hash of the element, so
 texts with the same element see the same darts.  A signature keeps the earliest dart
 for each coordinate; two signatures agree in a coordinate with the probability of the
-texts' weighted Jaccard similarity.  Texts that agree in a whole band are compared
-exactly, and those at or above the threshold are linked into classes.
+texts' weighted Jaccard similarity.  Texts that agree in a whole band share a bucket, and
+those whose exact similarity is at or above the threshold are linked into classes.  Every
+bucket's texts are first compared with a few leaders.  Where a bucket then still holds
+several classes, a join on the texts' rarest word runs finds every link between them.
 
 Weights are 1 for each distinct run by default, which makes the similarity the plain
 Jaccard of the word runs; with ``repeats=True`` they count the run's occurrences.
@@ -41,6 +43,10 @@ BANDS, BAND_SIZE = 24, 4
 PIECE_BYTES = 4_000_000
 #: Distances at which the leaders of a bucket's parts are compared with each other.
 NEIGHBOURS = (1, 2, 3)
+#: Texts are told apart by size in steps of 2%, so that few runs of each have to be joined.
+SIZE_STEPS = np.unique(np.ceil(1.02 ** np.arange(1_200)).astype(np.int64))
+#: Counters of word runs; runs that share one count as equally frequent.
+RUN_COUNTERS = 2**20
 
 
 def mix64(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -113,6 +119,8 @@ def dart_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray,
     return found.reshape(owners, coordinates)
 
 
+#: A text, named by its doc_id and row; the smallest one names a class.
+NODE = "struct<id:bigint,row:bigint>"
 SIGNED = "id bigint, row bigint, text_key bigint, digest binary, size int, runs binary, bands array<bigint>"
 
 
@@ -160,8 +168,17 @@ def keep_marked(df: DataFrame, marked: DataFrame, column: str, slots: int | None
     return df.join(F.broadcast(bits), there, "left_semi")
 
 
-def band_links(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes to compare, from the nodes' bands.
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each node's bands whose bucket (``key``) holds other nodes too, with the bucket's number of nodes."""
+    rows = nodes.select("node", "size", F.posexplode("bands").alias("band", "key"))
+    # Stored before they are joined, so that a bucket with very many nodes can be split.
+    shared = stored(rows.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1"), "buckets")
+    # Most buckets hold one node; with 16 bits for each other bucket, few of their rows are shuffled.
+    return stored(keep_marked(rows, shared, "key", 16 * shared.count() or 1).join(shared, "key"), "bucket-nodes")
+
+
+def leader_links(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes to compare first, from the shared buckets.
 
     Within a band's bucket every node is paired with the bucket's leader: the node whose
     buckets hold the most nodes in all.  Variants of one text can be similar to that text
@@ -174,12 +191,7 @@ def band_links(nodes: DataFrame) -> DataFrame:
     with a bucket's size, not its square, and no task gets a whole large bucket.  These
     leaders are drawn anew for each third of the bands.
     """
-    parts = max(64, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    rows = nodes.select("node", "size", F.posexplode("bands").alias("band", "key"))
-    # Stored before they are joined, so that a bucket with very many nodes can be split.
-    shared = stored(rows.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1"), "buckets")
-    # Most buckets hold one node; with 16 bits for each other bucket, few of their rows are shuffled.
-    members = stored(keep_marked(rows, shared, "key", 16 * shared.count() or 1).join(shared, "key"), "bucket-nodes")
+    parts = max(64, int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     drawn = (members.withColumn("reach", F.sum("nodes").over(Window.partitionBy("node")))
              .select("key", F.struct(-F.col("reach"), "node", "size").alias("rank"),
                      F.struct(F.xxhash64(F.col("band") % 3, "node").alias("draw"), "node", "size").alias("own")))
@@ -200,6 +212,82 @@ def band_links(nodes: DataFrame) -> DataFrame:
     return found.select("p.*").where("can AND a < b").select("a", "b").distinct()
 
 
+def unsettled_nodes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node`` and its class ``top`` for the nodes of buckets that hold several classes.
+
+    In a bucket of two nodes the leader has met the other one, so nothing is left to compare.
+    """
+    placed = stored(members.where("nodes > 2").select("key", "node")
+                    .join(classes.select(F.col("a").alias("node"), F.col("b").alias("top")), "node", "left")
+                    .select("key", "node", F.coalesce("top", "node").alias("top")), "bucket-classes")
+    mixed = stored(placed.groupBy("key").agg(F.min("top").alias("least"), F.max("top").alias("most"))
+                   .where("least != most").select("key"), "mixed-buckets")
+    return stored(keep_marked(placed, mixed, "key", 16 * mixed.count() or 1).select("node", "top").distinct(), "unsettled")
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(RUN_COUNTERS, np.int64)
+    for batch in batches:
+        for runs in batch["runs"]:
+            total += np.bincount(np.frombuffer(runs.as_buffer(), "<u4") % RUN_COUNTERS, minlength=RUN_COUNTERS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+
+def rare_keys(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join keys of a text whose word ``runs`` are given rarest first, and on which side of the join each stands.
+
+    Two texts of m and n runs are similar if at least s / (1 + s) * (m + n) runs are common.  Then
+    some common run is among the first of both, as many as each can miss and one more.  The keys
+    name the run and both texts' size steps.  The side is -1 for the smaller step, 1 for
+    the larger one, and 0 if both are the same.
+    """
+    n = len(runs)
+    step = lambda size: int(np.searchsorted(SIZE_STEPS, size, "right")) - 1
+    least, most = int(np.ceil(SIMILARITY * n - 1e-6)), int(n / SIMILARITY + 1e-6)
+    own, keys, sides = step(n), [], []
+    for other in range(step(least), step(most) + 1):
+        common = int(np.ceil(SIMILARITY / (1 + SIMILARITY) * (n + max(least, SIZE_STEPS[other])) - 1e-6))
+        first = runs[:max(0, n - common + 1)].astype(np.uint64)
+        keys.append(mix64(first | np.uint64(min(own, other) << 32 | max(own, other) << 48)))
+        sides.append(np.full(len(first), np.sign(own - other), np.int8))
+    return np.concatenate(keys).view(np.int64), np.concatenate(sides)
+
+
+def _rare_rows(counts: np.ndarray):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, value in enumerate(batch["runs"]):
+                runs = np.frombuffer(value.as_buffer(), "<u4")
+                keys, sides = rare_keys(runs[np.lexsort((runs, counts[runs % RUN_COUNTERS]))])
+                same = pa.array(np.full(len(keys), at))
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sides), batch["node"].take(same),
+                                                  batch["top"].take(same)], ["key", "side", "node", "top"])
+
+    return rows
+
+
+def rare_links(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes of different classes that can be similar; texts: node, top and runs.
+
+    No similar pair is missing, whatever the counts of the runs are: they only decide how many
+    other pairs are found.
+    """
+    found = texts.select("runs").mapInArrow(_count_runs, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(RUN_COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    rows = stored(texts.mapInArrow(_rare_rows(counts), f"key bigint, side tinyint, node {NODE}, top {NODE}"), "rare-runs")
+    # Most keys belong to one class.  In the others, each node meets just the nodes of the other classes.
+    mixed = stored(rows.groupBy("key").agg(F.min("top").alias("least"), F.max("top").alias("most"))
+                   .where("least != most").select("key"), "mixed-runs")
+    rows = stored(keep_marked(rows, mixed, "key", 16 * mixed.count() or 1), "rare-nodes")
+    large = rows.where("side >= 0").withColumnRenamed("node", "b")
+    classes = large.select("key", "top").distinct()
+    small = rows.where("side <= 0").select("key", F.col("node").alias("a"), F.col("top").alias("own"))
+    return (small.join(classes, "key").where("own != top").join(large.select("key", "top", "b"), ["key", "top"])
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -210,6 +298,15 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def similar_pairs(links: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs of ``links`` whose word runs reach the similarity."""
+    # Both joins read the same shuffled copy.
+    runs = keep_marked(signed.select("row", "runs"), links.select(F.explode(F.array("a.row", "b.row")).alias("row")), "row")
+    return (links.join(runs.withColumnRenamed("runs", "right"), F.col("b.row") == F.col("row")).drop("row")
+            .join(runs.withColumnRenamed("runs", "left"), F.col("a.row") == F.col("row")).drop("row")
+            .mapInArrow(_similar, f"a {NODE}, b {NODE}"))
+
+
 def near_duplicates(docs: DataFrame, repeats: bool = False) -> DataFrame:
     """Per row of ``docs``: doc_id, class_id (the doc_id that stays) and whether the row stays."""
     signed = stored(docs.select(*row_keys(docs), text_of(docs).alias("text"),
@@ -218,14 +315,15 @@ def near_duplicates(docs: DataFrame, repeats: bool = False) -> DataFrame:
     groups = stored(signed.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("node")), "nodes")
     nodes = keep_marked(signed.where("size > 0").select(F.struct("id", "row").alias("node"), "row", "size", "bands"),
                         groups.select("node.row"), "row")
-    links = stored(band_links(nodes.select("node", "size", "bands")), "candidates")
-    # Both joins read the same shuffled copy.
-    runs = keep_marked(signed.select("row", "runs"), links.select(F.explode(F.array("a.row", "b.row")).alias("row")), "row")
-    kind = "struct<id:bigint,row:bigint>"
-    checked = (links.join(runs.withColumnRenamed("runs", "right"), F.col("b.row") == F.col("row")).drop("row")
-               .join(runs.withColumnRenamed("runs", "left"), F.col("a.row") == F.col("row")).drop("row")
-               .mapInArrow(_similar, f"a {kind}, b {kind}"))
-    classes = connected_components(checked)
+    members = shared_buckets(nodes.select("node", "size", "bands"))
+    classes = connected_components(similar_pairs(stored(leader_links(members), "candidates"), signed))
+    open_ = unsettled_nodes(members, classes)
+    if not open_.isEmpty():
+        runs = keep_marked(signed.select("row", "runs"), open_.select("node.row"), "row")
+        texts = stored(open_.join(runs, F.col("node.row") == F.col("row")).drop("row"), "unsettled-texts")
+        more = stored(similar_pairs(stored(rare_links(texts), "candidates"), signed), "late-links")
+        if not more.isEmpty():
+            classes = connected_components(classes.unionByName(more))
     named = stored(groups.join(classes.select(F.col("a").alias("node"), F.col("b").alias("top")), "node", "left")
                    .select("digest", F.coalesce("top", "node").alias("top")), "classes")
     return (signed.select("id", "row", "text_key", "digest").join(named, "digest")
