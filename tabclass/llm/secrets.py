@@ -3,7 +3,7 @@
 Known forms are assignments to a secret-like name, access key ids and long hex
 strings.  Besides these, every run of key characters is a candidate.  A window
 slides over it while the counts of its characters are kept up to date; where the
-Shannon entropy reaches the threshold of the run's character class, the windows
+Shannon entropy reaches that of random strings of the run's character class, the windows
 joined together are reported.  An allow-list keeps harmless random-looking
 strings out of the entropy spans; it never removes a known form.
 
@@ -13,12 +13,14 @@ an empty table gives no rows; other columns are ignored.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,19 +39,30 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Windows of ``window`` characters of this class are random from ``bits`` of entropy on."""
+    """Strings of this class use at least ``symbols`` characters if random; ``window`` of them are looked at together."""
 
     pattern: re.Pattern[str]
     window: int
-    bits: float
+    symbols: int
+
+
+@functools.cache
+def random_bits(symbols: int, window: int) -> float:
+    """The entropy that 99.5% of random strings of ``window`` characters out of ``symbols`` reach."""
+    drawn = np.random.default_rng(0).integers(0, symbols, (20_000, window))
+    counts = (drawn[:, :, None] == np.arange(symbols, dtype=np.int8)).sum(axis=1)
+    spread = (counts * np.log2(np.maximum(counts, 1))).sum(axis=1) / window
+    return float(math.log2(window) - np.quantile(spread, 0.995, method="higher"))
 
 
 #: The first class that matches a whole candidate applies.
 CLASSES = (
-    CharacterClass(re.compile(r"[0-9]+"), 32, 3.2),
-    CharacterClass(re.compile(r"[0-9a-fA-F-]+"), 24, 3.0),
-    CharacterClass(re.compile(r"[A-Za-z0-9]+"), 20, 3.9),
-    CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]+"), 20, 4.0),
+    CharacterClass(re.compile(r"[0-9]+"), 32, 10),
+    CharacterClass(re.compile(r"[0-9a-fA-F-]+"), 24, 16),
+    CharacterClass(re.compile(r"[a-z]+|[A-Z]+"), 20, 26),
+    CharacterClass(re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 20, 32),
+    CharacterClass(re.compile(r"[A-Za-z0-9]+"), 20, 58),
+    CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]+"), 20, 64),
 )
 #: Random-looking but harmless: UUIDs, dashed or underscored words, plain words of one case, paths of words.
 ALLOWED = (
@@ -107,8 +120,9 @@ def entropy_spans(text: str, classes: Iterable[CharacterClass] = CLASSES,
             continue
         kind = next((c for c in classes if c.pattern.fullmatch(value)), None)
         if kind:
+            bits = random_bits(kind.symbols, min(kind.window, len(value)))
             spans += [("entropy", m.start() + a, m.start() + b)
-                      for a, b in random_windows(value, kind.window, kind.bits)]
+                      for a, b in random_windows(value, kind.window, bits)]
     return spans
 
 
