@@ -59,15 +59,17 @@ def random_bits(symbols: int, window: int) -> float:
 CLASSES = (
     CharacterClass(re.compile(r"[0-9]+"), 32, 10),
     CharacterClass(re.compile(r"[0-9a-fA-F-]+"), 24, 16),
-    CharacterClass(re.compile(r"[a-z]+|[A-Z]+"), 20, 26),
-    CharacterClass(re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 20, 32),
+    CharacterClass(re.compile(r"(?:[a-z]+|[A-Z]+)=*"), 20, 26),
+    CharacterClass(re.compile(r"(?:[a-z0-9]+|[A-Z0-9]+)=*"), 20, 32),
     CharacterClass(re.compile(r"[A-Za-z0-9]+"), 20, 58),
     CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]+"), 20, 64),
 )
-#: Random-looking but harmless: UUIDs, dashed or underscored words, plain words of one case, paths of words.
+#: A word of fewer letters than a key, or a short number; possessive, so that it matches in one way only.
+_PART = r"(?:[A-Z]?[a-z]{1,18}+|[A-Z]{1,19}+|[0-9]{1,4}+)"
+#: Random-looking but harmless: UUIDs, and words or paths joined by dashes and the like.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-    re.compile(r"([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4})([-_/=+]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[-_/=+]*"),
+    re.compile(rf"{_PART}(?:[-_/=+]++{_PART})*+[-_/=+]*+"),
 )
 
 
