@@ -5,8 +5,8 @@ network permutes within all numbers of that format.  Equal values get equal
 pseudonyms in every document, different values different ones, and who holds the key
 can undo it with ``reverse=True``.
 
-    card     13 to 19 digits with a right check digit; a new check digit follows from the others
-    phone    +1 (ddd) ddd-dddd
+    card     13 to 19 digits with a right check digit, also in groups; a new check digit follows from the others
+    phone    + and a country code, which stays, or ten digits in groups of 3, 3 and 4
     social   ddd-dd-dddd in the ranges that are issued
     ip       four numbers from 0 to 255
     date     yyyy-mm-dd or dd/mm/yyyy, real days from 1900-01-01 to 2099-08-04
@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from tabclass.llm.common import read_documents
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9])"
+WORLD_PHONE = r"\+[0-9](?:[ .()-]{0,2}[0-9]){7,14}(?![0-9])"
+LOCAL_PHONE = r"(?<![0-9.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![.-]?[0-9])"
 IP = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])"
 ISO_DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?!-?[0-9])"
 DAY_DATE = r"(?<![0-9/])[0-9]{2}/[0-9]{2}/[0-9]{4}(?!/?[0-9])"
-CARD = r"(?<![0-9])[0-9]{13,19}(?![0-9])"
-ANY = "|".join([EMAIL, PHONE, IP, SOCIAL, ISO_DATE, DAY_DATE, CARD])
+CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}(?:[ .-][0-9]{1,3})?|[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{4,5})(?![0-9])"
+ANY = "|".join([EMAIL, WORLD_PHONE, LOCAL_PHONE, IP, SOCIAL, ISO_DATE, DAY_DATE, CARD])
 
 ROUNDS = 8
 FIRST_DAY = "1900-01-01"
@@ -57,6 +58,18 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _with_digits(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced by ``digits`` in turn; all other characters stay."""
+    def character(at: Column, new: Column) -> Column:
+        old = F.substring(value, at, F.lit(1))
+        place = F.length(_digits(F.substring(value, F.lit(1), at)))
+        return F.when(old.between("0", "9"), F.substring(new, place, F.lit(1))).otherwise(old)
+
+    places = F.sequence(F.lit(1), F.length(value))
+    return F.transform(F.array(digits), lambda new: F.when(F.length(new) == F.length(value), new).otherwise(
+        F.array_join(F.transform(places, lambda at: character(at, new)), "")))[0]
+
+
 def _padded(number: Column, width: Column) -> Column:
     text = number.cast("string")
     return F.concat(F.repeat(F.lit("0"), width - F.length(text)), text)
@@ -82,15 +95,18 @@ def _weighed(digits: Column) -> Column:
 
 
 def _card(value: Column, key: str, reverse: bool) -> Column:
-    body = F.substring(value, F.lit(1), F.length(value) - 1)
+    digits = _digits(value)
+    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     check = lambda digits: F.pmod(-_weighed(digits), F.lit(10)).cast("string")
     new = F.transform(F.array(_permuted_digits(body, key, "card", reverse)), lambda d: F.concat(d, check(d)))[0]
-    return F.when(F.substring(value, -1, 1) == check(body), new).otherwise(value)
+    return F.when(F.substring(value, -1, 1) == check(body), _with_digits(value, new)).otherwise(value)
 
 
 def _phone(value: Column, key: str, reverse: bool) -> Column:
-    new = _permuted_digits(F.substring(_digits(value), 2, 10), key, "phone", reverse)
-    return F.regexp_replace(new, "^(...)(...)(....)$", "+1 ($1) $2-$3")
+    # A country code ends at a separator; without one, two digits stay, or the 1 of North America.
+    code = F.regexp_extract(value, r"^\+(1|[0-9]{1,3}(?=[ .()-])|[0-9]{2})", 1)
+    own = F.substring(_digits(value), F.length(code) + 1, F.lit(15))
+    return _with_digits(value, F.concat(code, _permuted_digits(own, key, "phone", reverse)))
 
 
 def _ip(value: Column, key: str, reverse: bool) -> Column:
@@ -133,8 +149,8 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
     """The pseudonym of one value found by ``ANY``, or the value itself if its checks fail."""
     like = lambda pattern: F.regexp_like(value, F.lit(f"^(?:{pattern})$"))
     return (F.when(F.contains(value, F.lit("@")), value if reverse else _email(value, key))
-            .when(F.startswith(value, F.lit("+")), _phone(value, key, reverse))
-            .when(F.contains(value, F.lit(".")), _ip(value, key, reverse))
+            .when(F.startswith(value, F.lit("+")) | like(LOCAL_PHONE), _phone(value, key, reverse))
+            .when(like(IP), _ip(value, key, reverse))
             .when(F.contains(value, F.lit("/")), _date(value, "dd/MM/yyyy", key, reverse))
             .when(like(SOCIAL), _social(value, key, reverse))
             .when(like(ISO_DATE), _date(value, "yyyy-MM-dd", key, reverse))
