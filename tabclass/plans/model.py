@@ -137,7 +137,11 @@ class Prepared:
 
 def prepare(valid: DataFrame, s: TrainingSettings) -> Prepared:
     """Collapse valid rows, fit vocabularies and scaler, and encode the combinations."""
-    combos = combination_table(valid, s).checkpoint(eager=True)
+    return prepare_combinations(combination_table(valid, s).checkpoint(eager=True), s)
+
+
+def prepare_combinations(combos: DataFrame, s: TrainingSettings) -> Prepared:
+    """Fit vocabularies and scaler on a table as ``combination_table`` gives it, and encode it."""
     encoder_rows = combos if s.encoders_from == "all" else combos.where(F.col("split") == "train")
     cols = [s.label, *s.features]
     vocab_all = collect_vocabularies(fit_vocabularies(encoder_rows, cols, weight="weight"), cols)

@@ -38,6 +38,16 @@ SELECTED_FEATURES_SQL = "SELECT eval_id, buying, maintenance, doors, lug_boot_si
 CAR_ROW_VALIDATION_SQL = f"""SELECT eval_id, source_file, ({MISSING_TRAINING}) IS NULL AS accepted,
   {MISSING_TRAINING} AS missing_column FROM car_evaluations"""
 
+# White space as Unicode defines it, which SQL's trim takes as a set of characters.
+WHITE_SPACE = "chr(" + ") || chr(".join(str(c) for c in (
+    9, 10, 11, 12, 13, 32, 133, 160, 5760, 8192, 8193, 8194, 8195, 8196, 8197, 8198, 8199, 8200, 8201, 8202, 8232, 8233,
+    8239, 8287, 12288)) + ")"
+CLEAN_COLUMNS = ", ".join(f"nullif(lower(trim({c}, {WHITE_SPACE})), '') AS {c}" for c in ["buying", *FEATURES])
+
+CLEAN_CAR_ROWS_SQL = f"""SELECT *, CASE WHEN buying IS NULL OR buying NOT IN ('low', 'med', 'high', 'vhigh') THEN 'buying'
+  {" ".join(f"WHEN {c} IS NULL THEN '{c}'" for c in FEATURES)} END AS rejected_column
+FROM (SELECT eval_id, source_file, {CLEAN_COLUMNS} FROM car_evaluations)"""
+
 REQUEST_VALIDATION_SQL = f"""SELECT request_id, received_at, ({MISSING_REQUEST}) IS NULL AS accepted,
   {MISSING_REQUEST} AS missing_column FROM price_requests"""
 
@@ -203,6 +213,7 @@ def all_sql() -> dict[str, str]:
     return {
         "select_features": SELECTED_FEATURES_SQL,
         "validate_car_rows": CAR_ROW_VALIDATION_SQL,
+        "clean_car_rows": CLEAN_CAR_ROWS_SQL,
         "validate_requests": REQUEST_VALIDATION_SQL,
         "rejects_by_file": REJECTS_PER_FILE_SQL,
         "keyed_split": KEYED_SPLIT_SQL,
