@@ -207,6 +207,14 @@ def fit_rows(p: Prepared, rows: DataFrame) -> FitRows:
     return found
 
 
+def regression_estimator(s: TrainingSettings, elastic_net: float, reg_param: float) -> LogisticRegression:
+    """The multinomial regression, for inputs that are already standardised over the fitted rows."""
+    return LogisticRegression(featuresCol=MODEL_FEATURES_COL, labelCol="label", weightCol="weight",
+                              family="multinomial", standardization=False, fitIntercept=True,
+                              elasticNetParam=elastic_net, regParam=reg_param,
+                              maxIter=s.max_iter, tol=s.tol)
+
+
 def fit_regression(p: Prepared, data: DataFrame | FitRows, elastic_net: float, reg_param: float) -> Fit:
     """Fit one elastic-net multinomial regression on weighted combination rows."""
     s = p.settings
@@ -217,11 +225,7 @@ def fit_regression(p: Prepared, data: DataFrame | FitRows, elastic_net: float, r
     factor = [0.0 if f == 0 or a == 0 else a / f for a, f in zip(p.std, fit_std)]
     standardizer = ElementwiseProduct(scalingVec=Vectors.dense(factor), inputCol=SCALED_COL,
                                       outputCol=MODEL_FEATURES_COL)
-    lr = LogisticRegression(featuresCol=MODEL_FEATURES_COL, labelCol="label", weightCol="weight",
-                            family="multinomial", standardization=False, fitIntercept=True,
-                            elasticNetParam=elastic_net, regParam=reg_param,
-                            maxIter=s.max_iter, tol=s.tol)
-    model = lr.fit(standardizer.transform(data.rows))
+    model = regression_estimator(s, elastic_net, reg_param).fit(standardizer.transform(data.rows))
     if owned:
         data.release()
     return Fit(standardizer, model, fit_std, list(p.std))
