@@ -63,7 +63,7 @@ def train_on_clean_values(spark: SparkSession, tables_dir: str,
 
 def price_clean_requests(trained: T.TrainedModel, requests: DataFrame, bands: DataFrame) -> DataFrame:
     """Requests with status, category and range; equal cleaned values are priced alike."""
-    cleaned = with_clean_values(requests, Mdl.model_features(trained.model))
+    cleaned = with_clean_values(requests, list(Mdl.model_sizes(trained.model)))
     return scoring.predict(trained.model, cleaned, bands).select(*scoring.RESULT_COLUMNS)
 
 

@@ -38,7 +38,9 @@ from pyspark.util import inheritable_thread_target
 from tabclass import config
 from tabclass.functions.split import fold_of, split_name
 from tabclass.functions.validation import all_present
-from tabclass.operators.vocabulary import collect_vocabularies, fit_vocabularies
+from tabclass.operators.table_indexer import VOCABULARY, TableDecoder, TableIndexer
+from tabclass.operators.vocabulary import MAX_MODEL_VOCABULARY, collect_vocabularies, fit_vocabularies
+from tabclass.session import work_path
 
 CODE_SUFFIX = "_code"
 VECTOR_COL = "code_vector"
@@ -95,10 +97,36 @@ def combination_table(valid: DataFrame, s: TrainingSettings) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("weight")))
 
 
-def indexers(vocab: dict[str, list[str]], features: tuple[str, ...]) -> list[StringIndexerModel]:
-    """One fitted indexer per feature; an unseen or null value gets the vocabulary size."""
-    return [StringIndexerModel.from_labels(vocab[f], inputCol=f, outputCol=f + CODE_SUFFIX,
-                                           handleInvalid="keep") for f in features]
+@dataclass
+class Vocabularies:
+    """Fitted vocabularies as a table at ``path``, with their sizes."""
+
+    path: str
+    sizes: dict[str, int]
+    held: dict[str, list[str]]  # the values of those small enough to be part of a model
+
+    def indexer(self, column: str, output: str) -> StringIndexerModel | TableIndexer:
+        """Replaces values by codes; an unseen or null value gets the vocabulary's size."""
+        if column in self.held:
+            return StringIndexerModel.from_labels(self.held[column], inputCol=column, outputCol=output, handleInvalid="keep")
+        return TableIndexer(column, output, column, self.sizes[column], self.path)
+
+    def decoder(self, column: str, code: str, output: str) -> IndexToString | TableDecoder:
+        if column in self.held:
+            return IndexToString(inputCol=code, outputCol=output, labels=self.held[column])
+        return TableDecoder(code, output, column, self.sizes[column], self.path)
+
+
+def stored_vocabularies(rows: DataFrame, columns: list[str]) -> Vocabularies:
+    """Fit the vocabulary of each column on weighted rows."""
+    spark = rows.sparkSession
+    path = work_path(spark, "steps", "vocabularies", unique=True)
+    fit_vocabularies(rows, columns, weight="weight").write.parquet(path)
+    table = spark.read.schema(VOCABULARY).parquet(path)
+    sizes = {c: 0 for c in columns} | {
+        r["column_name"]: r["n"] for r in table.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
+    small = [c for c in columns if sizes[c] <= MAX_MODEL_VOCABULARY]
+    return Vocabularies(path, sizes, collect_vocabularies(table.where(F.col("column_name").isin(small)), small))
 
 
 def weighted_std(df: DataFrame, cols: list[str], weight: str = "weight") -> list[float]:
@@ -117,10 +145,9 @@ def inverse(values: list[float]) -> list[float]:
     return [0.0 if v == 0 else 1.0 / v for v in values]
 
 
-def label_column(k: int) -> Column:
-    """The label code with nominal metadata, so every fit knows all K classes."""
-    return F.col("label").cast("double").alias(
-        "label", metadata={"ml_attr": {"type": "nominal", "num_vals": k, "name": "label"}})
+def nominal_column(name: str, k: int) -> Column:
+    """A code column whose metadata says that it has ``k`` values, also where some rows lack a few."""
+    return F.col(name).cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": k, "name": name}})
 
 
 @dataclass
@@ -128,12 +155,23 @@ class Prepared:
     """The encoded combination table and the encoders fitted on it."""
 
     settings: TrainingSettings
-    vocab: dict[str, list[str]]
-    labels: list[str]
+    vocab: Vocabularies
     std: list[float]
     table: DataFrame  # split, fold, label, weight, <f>_code..., scaled_features, scorable
     stages: list = field(default_factory=list)
 
+    @property
+    def classes(self) -> int:
+        return self.vocab.sizes[self.settings.label]
+
+    @property
+    def decoder(self) -> IndexToString | TableDecoder:
+        return self.vocab.decoder(self.settings.label, "prediction", PREDICTED_LABEL)
+
+    @property
+    def labels(self) -> list[str]:
+        return list(self.decoder.getLabels())
+
 
 def prepare(valid: DataFrame, s: TrainingSettings) -> Prepared:
     """Collapse valid rows, fit vocabularies and scaler, and encode the combinations."""
@@ -144,19 +182,15 @@ def prepare_combinations(combos: DataFrame, s: TrainingSettings) -> Prepared:
     """Fit vocabularies and scaler on a table as ``combination_table`` gives it, and encode it."""
     encoder_rows = combos if s.encoders_from == "all" else combos.where(F.col("split") == "train")
     cols = [s.label, *s.features]
-    vocab_all = collect_vocabularies(fit_vocabularies(encoder_rows, cols, weight="weight"), cols)
-    labels = vocab_all[s.label]
-    feature_indexers = indexers(vocab_all, s.features)
-    label_indexer = StringIndexerModel.from_labels(labels, inputCol=s.label, outputCol="label",
-                                                   handleInvalid="keep")
+    vocab = stored_vocabularies(encoder_rows, cols)
+    feature_indexers = [vocab.indexer(f, f + CODE_SUFFIX) for f in s.features]
     encoded = combos
-    for st in [*feature_indexers, label_indexer]:
+    for st in [*feature_indexers, vocab.indexer(s.label, "label")]:
         encoded = st.transform(encoded)
     code_cols = [f + CODE_SUFFIX for f in s.features]
-    sizes = [len(vocab_all[f]) for f in s.features]
-    seen = F.col("label") < F.lit(len(labels))
-    for c, n in zip(code_cols, sizes):
-        seen = seen & (F.col(c) < F.lit(n))
+    seen = F.col("label") < F.lit(vocab.sizes[s.label])
+    for c, f in zip(code_cols, s.features):
+        seen = seen & (F.col(c) < F.lit(vocab.sizes[f]))
     encoded = encoded.withColumn("scorable", seen)
     std_rows = encoded if s.encoders_from == "all" else encoded.where(F.col("split") == "train")
     std = weighted_std(std_rows.where("scorable"), code_cols)
@@ -164,9 +198,10 @@ def prepare_combinations(combos: DataFrame, s: TrainingSettings) -> Prepared:
     scaler = ElementwiseProduct(scalingVec=Vectors.dense(inverse(std)), inputCol=VECTOR_COL,
                                 outputCol=SCALED_COL)
     table = scaler.transform(assembler.transform(encoded))
-    table = table.select("split", "fold", label_column(len(labels)), F.col("weight").cast("double"),
-                         *code_cols, SCALED_COL, "scorable", s.label).checkpoint(eager=True)
-    return Prepared(s, vocab_all, labels, std, table, [*feature_indexers, assembler, scaler])
+    table = table.select("split", "fold", nominal_column("label", vocab.sizes[s.label]), F.col("weight").cast("double"),
+                         *[nominal_column(c, vocab.sizes[f] + 1) for c, f in zip(code_cols, s.features)],
+                         SCALED_COL, "scorable", s.label).checkpoint(eager=True)
+    return Prepared(s, vocab, std, table, [*feature_indexers, assembler, scaler])
 
 
 # ---------------------------------------------------------------- fitting
@@ -201,7 +236,7 @@ def fit_rows(p: Prepared, rows: DataFrame) -> FitRows:
     parts = max(1, math.ceil(grouped.count() / ROWS_PER_FIT_PARTITION))
     assembler, scaler = p.stages[-2], p.stages[-1]
     merged = scaler.transform(assembler.transform(grouped.coalesce(parts)))
-    merged = merged.select(label_column(len(p.labels)), "weight", *code_cols, SCALED_COL).cache()
+    merged = merged.select(nominal_column("label", p.classes), "weight", *code_cols, SCALED_COL).cache()
     found = FitRows(merged, weighted_std(merged, code_cols))
     grouped.unpersist()
     return found
@@ -286,22 +321,19 @@ def cross_validate(p: Prepared) -> Tuning:
 
 def assemble_model(p: Prepared, fit: Fit) -> PipelineModel:
     """The scoring pipeline: indexers, assembler, scaler, standardiser, regression, decoder."""
-    decoder = IndexToString(inputCol="prediction", outputCol=PREDICTED_LABEL, labels=p.labels)
-    return PipelineModel(stages=[*p.stages, fit.standardizer, fit.lr, decoder])
+    return PipelineModel(stages=[*p.stages, fit.standardizer, fit.lr, p.decoder])
 
 
 # ---------------------------------------------------------------- fitted model access
 
-def model_features(model: PipelineModel) -> list[str]:
-    return [st.getInputCol() for st in model.stages if isinstance(st, StringIndexerModel)]
-
-
-def model_vocabularies(model: PipelineModel) -> dict[str, list[str]]:
-    return {st.getInputCol(): list(st.labels) for st in model.stages if isinstance(st, StringIndexerModel)}
+def model_sizes(model: PipelineModel) -> dict[str, int]:
+    """The features of the model, in their order, with the number of values it knows of each."""
+    return {st.getInputCol(): st.getSize() if isinstance(st, TableIndexer) else len(st.labels)
+            for st in model.stages if isinstance(st, (StringIndexerModel, TableIndexer))}
 
 
 def model_labels(model: PipelineModel) -> list[str]:
-    return [st for st in model.stages if isinstance(st, IndexToString)][0].getLabels()
+    return list([st for st in model.stages if isinstance(st, (IndexToString, TableDecoder))][0].getLabels())
 
 
 def regression(model: PipelineModel) -> LogisticRegressionModel:
@@ -310,12 +342,11 @@ def regression(model: PipelineModel) -> LogisticRegressionModel:
 
 def status_column(model: PipelineModel) -> Column:
     """'rejected_missing', 'rejected_unseen' or 'scored' for rows the model has transformed."""
-    feats = model_features(model)
-    vocab = model_vocabularies(model)
+    sizes = model_sizes(model)
     unseen = F.lit(False)
-    for f in feats:
-        unseen = unseen | (F.col(f + CODE_SUFFIX) >= F.lit(len(vocab[f])))
-    return (F.when(~all_present(feats), F.lit(config.STATUS_MISSING))
+    for f, size in sizes.items():
+        unseen = unseen | (F.col(f + CODE_SUFFIX) >= F.lit(size))
+    return (F.when(~all_present(list(sizes)), F.lit(config.STATUS_MISSING))
             .when(unseen, F.lit(config.STATUS_UNSEEN))
             .otherwise(F.lit(config.STATUS_SCORED)))
 

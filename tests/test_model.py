@@ -116,3 +116,27 @@ def test_training_workflow_with_small_grid(spark, scratch):
         assert t.mean_metric == pytest.approx(sum(per) / 3)
     assert tuning[0].mean_metric > tuning[1].mean_metric
     assert {r.reg_param for r in trained.report.collect()} == {0.001}
+
+
+def test_vocabularies_in_tables_give_the_same_model(spark, prepared, scratch, monkeypatch):
+    rows, p = prepared
+    monkeypatch.setattr(Mdl, "MAX_MODEL_VOCABULARY", 3)
+    q = Mdl.prepare(T.valid_rows(rows, p.settings), p.settings)
+    kinds = [type(stage).__name__ for stage in (*q.stages[:5], q.decoder)]
+    assert kinds == ["TableIndexer", "TableIndexer", "StringIndexerModel", "StringIndexerModel", "TableIndexer", "TableDecoder"]
+    assert (q.labels, q.classes, q.std) == (p.labels, p.classes, p.std)
+
+    # Made-up requests with missing and unseen values.
+    more = [(1, "HIGH", "4", "big", "high", "good"), (2, None, "4", "big", "high", "good"), (3, "high", "", "big", "high", "acc")]
+    requests = rows.select(F.col("eval_id").alias("request_id"), *config.FEATURES).unionByName(
+        spark.createDataFrame(more, ["request_id", *config.FEATURES]))
+    found = []
+    for own in (p, q):
+        fit = Mdl.fit_regression(own, own.table.where("split = 'train' and scorable"), 0.5, 0.001)
+        model = Mdl.assemble_model(own, fit)
+        model.write().overwrite().save(f"{scratch}/{len(found)}")
+        loaded = PipelineModel.load(f"{scratch}/{len(found)}")
+        found.append(sorted(map(repr, scoring.predict(model, requests, None).collect())))
+        assert sorted(map(repr, scoring.predict(loaded, requests, None).collect())) == found[-1]
+        assert Mdl.model_labels(loaded) == p.labels
+    assert found[0] == found[1]

@@ -194,11 +194,12 @@ def test_drift_report_shares(spark, tables_dir, trained):
 
 
 def test_landed_file_coverage_brute_force(spark, tables_dir, trained):
-    from tabclass.plans import model as Mdl
     from tabclass.sources import csv as csvsrc
 
     out = {(r.file_name, r.landed_at): r for r in scoring.landed_file_coverage(spark, tables_dir).collect()}
-    vocab = Mdl.model_vocabularies(trained.model)
+    vocab = {}
+    for r in queries.feature_vocabularies(spark, tables_dir).collect():
+        vocab.setdefault(r.column_name, set()).add(r.value)
     rows = csvsrc.parse_csv_lines(spark.read.parquet(f"{tables_dir}/car_csv_lines.parquet"),
                                   keep=("file_name", "landed_at")).collect()
     expect = {}
@@ -208,7 +209,7 @@ def test_landed_file_coverage_brute_force(spark, tables_dir, trained):
         vals = [r[c] for c in ["buying", *vocab]]
         if all(v not in (None, "") for v in vals):
             e[1] += 1
-            if all(r[f] in set(vocab[f]) for f in vocab):
+            if all(r[f] in vocab[f] for f in vocab):
                 e[2] += 1
     assert {k: [v.lines, v.complete_rows, v.scorable_rows] for k, v in out.items()} == expect
 
