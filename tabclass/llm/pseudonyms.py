@@ -9,7 +9,8 @@ can undo it with ``reverse=True``.
     phone    + and a country code, which stays, or ten digits in groups of 3, 3 and 4
     social   ddd-dd-dddd in the ranges that are issued
     ip       four numbers from 0 to 255
-    date     yyyy-mm-dd or dd/mm/yyyy, real days from 1900-01-01 to 2099-08-04
+    date     yyyy-mm-dd or dd/mm/yyyy, real days from 1900-01-01 to 2099-08-04; also mm/dd/yyyy and days or months
+             of one digit, which keep their form, years 1900 to 2099 (days 29 to 31 keep day and month)
     email    its name becomes a keyed digest (not reversible), its domain stays
 
 Defined results: a null text stays null and an empty one empty; values that fail their checks
@@ -23,22 +24,30 @@ from pyspark.sql import functions as F
 
 from tabclass.llm.common import read_documents
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-WORLD_PHONE = r"\+[0-9](?:[ .()-]{0,2}[0-9]){7,14}(?![0-9])"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_NEXT = r"(?:[ .()-]{0,2}[0-9])"
+# Country codes by the most digits that follow them, so that a phone doesn't take in a number behind it.
+LONGEST_NUMBER = {
+    8: "45|47|65|852",
+    9: "27|31|32|33|34|36|40|41|46|48|51|56|61|66|351|353|380|420|971|972",
+    10: "20|30|39|44|52|54|57|58|60|63|64|81|82|84|90|91|92|358",
+    11: "49|55|62|86",
+}
+_ABROAD = "|".join(f"(?:{codes}){_NEXT}{{7,{digits}}}(?![0-9])" for digits, codes in LONGEST_NUMBER.items())
+WORLD_PHONE = rf"\+(?:[17]{_NEXT}{{10}}|{_ABROAD}|[02-689]{_NEXT}{{7,14}})(?![0-9])"
 LOCAL_PHONE = r"(?<![0-9.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![.-]?[0-9])"
 IP = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])"
 ISO_DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?!-?[0-9])"
-DAY_DATE = r"(?<![0-9/])[0-9]{2}/[0-9]{2}/[0-9]{4}(?!/?[0-9])"
+SLASH_DATE = r"(?<![0-9/])[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?!/?[0-9])"
 CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}(?:[ .-][0-9]{1,3})?|[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{4,5})(?![0-9])"
-ANY = "|".join([EMAIL, WORLD_PHONE, LOCAL_PHONE, IP, SOCIAL, ISO_DATE, DAY_DATE, CARD])
+ANY = "|".join([EMAIL, WORLD_PHONE, LOCAL_PHONE, IP, SOCIAL, ISO_DATE, SLASH_DATE, CARD])
 
 ROUNDS = 8
 FIRST_DAY = "1900-01-01"
 _DATE_SIDE = 270  # 270 * 270 days from FIRST_DAY on are permuted
 
 
-
 def feistel(left: Column, right: Column, a: Column, b: Column, key: str, kind: str, reverse: bool) -> Column:
     """Permute the pair (left < a, right < b) by a hash of ``key``, ``kind`` and the round."""
     def step(state: Column, n: Column) -> Column:
@@ -140,6 +149,37 @@ def _date(value: Column, form: str, key: str, reverse: bool) -> Column:
     return F.when(day.between(0, _DATE_SIDE**2 - 1), new).otherwise(value)
 
 
+def _slash_date(value: Column, key: str, reverse: bool) -> Column:
+    """dd/mm/yyyy if that is a day, otherwise month first or with parts of one digit.
+
+    The others are permuted among dates that are read in the same way: each part keeps its
+    width, and one above 12 stays above 12.
+    """
+    first, second = (F.regexp_extract(value, "^([0-9]+)/([0-9]+)/", at) for at in (1, 2))
+    a, b, year = first.cast("int"), second.cast("int"), F.substring(value, -4, 4).cast("int")
+    rare = F.greatest(a, b) > 28  # not in every month
+    leap = rare & (F.greatest(a, b) == 29) & (F.least(a, b) == 2)
+
+    def places(part: Column, text: Column) -> tuple[Column, Column]:
+        """The least value and the number of values that ``part`` can take."""
+        return (F.when(rare, part).when(part > 12, 13).otherwise(1),
+                F.when(rare, 1).when(part > 12, 16).when(F.length(text) == 1, 9).otherwise(12))
+
+    (least_a, size_a), (least_b, size_b) = places(a, first), places(b, second)
+    base, step = F.when(leap, 1904).otherwise(1900), F.when(leap, 4).otherwise(1)
+    pair = feistel((year - base) / step, (a - least_a) * size_b + b - least_b, F.when(leap, 49).otherwise(200), size_a * size_b,
+                   key, "slash", reverse)
+
+    def written(p: Column) -> Column:
+        return F.concat_ws("/", _padded(least_a + F.floor(p["r"] / size_b), F.length(first)),
+                           _padded(least_b + p["r"] % size_b, F.length(second)), (base + step * p["l"]).cast("string"))
+
+    day_first, month_first = (F.try_to_timestamp(value, F.lit(form)).isNotNull() for form in ("d/M/yyyy", "M/d/yyyy"))
+    usual = day_first & (F.length(value) == 10)
+    return (F.when(usual, _date(value, "dd/MM/yyyy", key, reverse))
+            .when((day_first | month_first) & year.between(1900, 2099), F.transform(F.array(pair), written)[0]).otherwise(value))
+
+
 def _email(value: Column, key: str) -> Column:
     name = F.sha2(F.concat_ws(":", F.lit(key), F.lit("email"), F.lower(value)), 256)
     return F.concat(F.lit("user-"), F.substring(name, 1, 16), F.regexp_extract(value, "@.*$", 0))
@@ -151,7 +191,7 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
     return (F.when(F.contains(value, F.lit("@")), value if reverse else _email(value, key))
             .when(F.startswith(value, F.lit("+")) | like(LOCAL_PHONE), _phone(value, key, reverse))
             .when(like(IP), _ip(value, key, reverse))
-            .when(F.contains(value, F.lit("/")), _date(value, "dd/MM/yyyy", key, reverse))
+            .when(F.contains(value, F.lit("/")), _slash_date(value, key, reverse))
             .when(like(SOCIAL), _social(value, key, reverse))
             .when(like(ISO_DATE), _date(value, "yyyy-MM-dd", key, reverse))
             .otherwise(_card(value, key, reverse)))

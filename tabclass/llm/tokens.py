@@ -68,8 +68,10 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-# A word that ends in a letter or digit, then marks that no tokenizer rule joins to it.
+# A word that ends in a letter or digit, then marks that no tokenizer rule joins to it.  Words with the dotted
+# capital I are not split: in lower case it ends in a combining mark, which does join them.
 _CLOSED = r"^(?P<core>.*[\pL\pN])(?P<marks>[!#$%&*,.:;?|]+)$"
+_DOTTED_I = "\u0130"
 
 
 class WordEncoder:
@@ -95,7 +97,8 @@ class WordEncoder:
         words = split_words(texts)
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        closed = pc.extract_regex(words.distinct, pattern=_CLOSED)
+        splittable = pc.if_else(pc.match_substring(words.distinct, _DOTTED_I), None, words.distinct)
+        closed = pc.extract_regex(splittable, pattern=_CLOSED)
         core = pc.coalesce(pc.struct_field(closed, "core"), words.distinct)
         # The strings of special tokens are told apart by case.
         core = pc.if_else(pc.match_substring(core, "<"), core, pc.ascii_lower(core)).dictionary_encode()
