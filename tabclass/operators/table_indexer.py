@@ -11,7 +11,7 @@ from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.operators.lookup import broadcast_if_small
@@ -34,8 +34,8 @@ class TableStage(Transformer, HasInputCol, HasOutputCol, MLReadable, MLWritable)
     def getSize(self) -> int:
         return self.getOrDefault(self.size)
 
-    def values(self, df: DataFrame) -> DataFrame:
-        table = df.sparkSession.read.schema(VOCABULARY).parquet(self.path)
+    def values(self, spark: SparkSession) -> DataFrame:
+        table = spark.read.schema(VOCABULARY).parquet(self.path)
         return table.where(F.col("column_name") == self.getOrDefault(self.column))
 
     def write(self) -> MLWriter:
@@ -49,8 +49,7 @@ class TableStage(Transformer, HasInputCol, HasOutputCol, MLReadable, MLWritable)
 class _Writer(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        own = F.col("column_name") == self.instance.getOrDefault(self.instance.column)
-        self.sparkSession.read.schema(VOCABULARY).parquet(self.instance.path).where(own).write.parquet(f"{path}/values")
+        self.instance.values(self.sparkSession).write.parquet(f"{path}/values")
 
 
 class _Reader(DefaultParamsReader):
@@ -65,21 +64,21 @@ class TableIndexer(TableStage):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         column, out = self.getInputCol(), self.getOutputCol()
-        found = encode_with_vocabulary(df, self.values(df), [column], "__code")
+        found = encode_with_vocabulary(df, self.values(df.sparkSession), [column], "__code")
         return found.withColumn(out, F.coalesce(f"{column}__code", F.lit(float(self.getSize())))).drop(f"{column}__code")
 
+    def first_value(self) -> str:
+        """The most frequent value."""
+        return self.values(SparkSession.active()).where("code = 0").first()["value"]
+
 
 class TableDecoder(TableStage):
     """Replaces codes by their values; null for a code outside the vocabulary."""
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        names = broadcast_if_small(self.values(df).select(F.col("code").alias("_code"), F.col("value").alias(self.getOutputCol())))
+        names = broadcast_if_small(self.values(df.sparkSession).select(F.col("code").alias("_code"), F.col("value").alias(self.getOutputCol())))
         return df.join(names, df[self.getInputCol()].cast("int") == F.col("_code"), "left").drop("_code")
 
     def getLabels(self) -> list[str]:
         """All values by code: for reports on every class, of which the regression holds coefficients as well."""
-        from pyspark.sql import SparkSession
-
-        table = SparkSession.active().read.schema(VOCABULARY).parquet(self.path)
-        own = table.where(F.col("column_name") == self.getOrDefault(self.column))
-        return [r["value"] for r in own.orderBy("code").select("value").collect()]
+        return [r["value"] for r in self.values(SparkSession.active()).orderBy("code").select("value").collect()]

@@ -336,6 +336,12 @@ def model_labels(model: PipelineModel) -> list[str]:
     return list([st for st in model.stages if isinstance(st, (IndexToString, TableDecoder))][0].getLabels())
 
 
+def most_frequent_values(model: PipelineModel) -> dict[str, str]:
+    """The most frequent training value of each feature."""
+    return {st.getInputCol(): st.first_value() if isinstance(st, TableIndexer) else st.labels[0]
+            for st in model.stages if isinstance(st, (StringIndexerModel, TableIndexer))}
+
+
 def regression(model: PipelineModel) -> LogisticRegressionModel:
     return [st for st in model.stages if isinstance(st, LogisticRegressionModel)][0]
 

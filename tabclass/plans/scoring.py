@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabclass import config
 from tabclass.functions.split import is_train
-from tabclass.functions.validation import all_present
+from tabclass.functions.validation import all_present, present
 from tabclass.operators.lookup import attach_price_range, broadcast_if_small
 from tabclass.plans import model as Mdl
 from tabclass.plans import training as T
@@ -99,6 +99,50 @@ def predict_one_car(spark: SparkSession, tables_dir: str, maintenance: str = "hi
         *config.FEATURES, "status", "predicted_category", "price_range")
 
 
+def fill_missing_buying(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluations that arrived without a buying category, with the category and range that the saved model gives.
+
+    Meant for any application after the one that trained: nothing is fitted here, and without
+    a saved model the job fails.
+    """
+    trained = T.current_model(spark, tables_dir)
+    bands = tables.checked_lookup(tables.price_bands(spark, tables_dir))
+    rows = tables.car_evaluations(spark, tables_dir).where(~present(config.LABEL))
+    return predict(trained.model, rows.select("eval_id", "source_file", *config.FEATURES), bands).select(
+        "eval_id", "source_file", "status", "predicted_category", "price_range")
+
+
+def explain(model: PipelineModel, cars: DataFrame) -> DataFrame:
+    """Scorable ``cars`` (the features) with category, probability and each feature's effect on that probability.
+
+    A feature's effect is what the probability of the predicted category loses when only that
+    feature gets its most frequent value.  Each distinct car is explained once.
+    """
+    usual = Mdl.most_frequent_values(model)
+    features = list(usual)
+    scored = model.transform(cars.select(*features).distinct()).where(Mdl.status_column(model) == config.STATUS_SCORED)
+    base = scored.select(F.struct(*features).alias("car"), F.col(Mdl.PREDICTED_LABEL).alias("predicted_category"),
+                         F.col("prediction").cast("int").alias("class"), Mdl.max_probability().alias("probability"))
+    changed = base.select("*", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("changed"), *[F.lit(usual[g]).alias(g) if g == f else F.col(f"car.{g}").alias(g) for g in features])
+        for f in features])).alias("_")).select("car", "predicted_category", "class", F.col("probability").alias("whole"), "_.*")
+    effect = F.col("whole") - F.get(vector_to_array("probability"), F.col("class"))
+    effects = model.transform(changed).groupBy("car", "predicted_category", F.col("whole").alias("probability")).agg(*[
+        F.max(F.when(F.col("changed") == f, effect)).alias(f"{f}_effect") for f in features])
+    largest = F.greatest(*[f"{f}_effect" for f in features])
+    main = F.coalesce(*[F.when(F.col(f"{f}_effect") == largest, F.lit(f)) for f in features])
+    return effects.select("car.*", "predicted_category", "probability", *[f"{f}_effect" for f in features],
+                          F.when(largest > 0, main).alias("main_feature"))
+
+
+def explain_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every request that is scored, the feature that drove its category."""
+    trained = T.trained_on_evaluations(spark, tables_dir)
+    requests = tables.price_requests(spark, tables_dir).select("request_id", "received_at", *config.FEATURES)
+    explained = explain(trained.model, requests)
+    return requests.join(broadcast_if_small(explained), config.FEATURES).drop(*config.FEATURES)
+
+
 # ---------------------------------------------------------------- test-split reports
 
 def valid_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +202,7 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str, path: str | None
 
 def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, tune and save the classifier; metrics of both splits with the chosen parameters."""
-    return T.train_on_evaluations(spark, tables_dir).report
+    return T.train_on_evaluations(spark, tables_dir).report.drop("rows")
 
 
 def grid_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +224,7 @@ def best_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_split_fitted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training with vocabularies and scaler fitted on the training split only."""
     settings = replace(Mdl.TrainingSettings(), encoders_from="train")
-    return T.train_on_evaluations(spark, tables_dir, settings).report
+    return T.train_on_evaluations(spark, tables_dir, settings).report.drop("rows")
 
 
 def _prepared(spark: SparkSession, tables_dir: str) -> Mdl.Prepared:

@@ -33,7 +33,7 @@ class TrainedModel:
 
     path: str
     model: PipelineModel
-    report: DataFrame  # split, metric, value, elastic_net, reg_param[, unscored_test_rows]
+    report: DataFrame  # split, metric, value, rows, elastic_net, reg_param[, unscored_test_rows]
     tuning: DataFrame  # candidate, elastic_net, reg_param, mean_metric
     folds: DataFrame  # candidate, fold, validation_rows, metric
 
@@ -54,7 +54,8 @@ def split_report(p: Mdl.Prepared, fit: Mdl.Fit, a: float, r: float) -> DataFrame
             F.struct(F.lit(split).alias("split"), F.lit(n).alias("metric"),
                      F.col(n).cast("double").alias("value")) for n in M.WEIGHTED_METRICS])).alias("_m"))
             .select("_m.*"))
-    out = parts[0].unionByName(parts[1])
+    sizes = conf.groupBy("split").agg(F.sum("rows").alias("rows"))
+    out = parts[0].unionByName(parts[1]).join(F.broadcast(sizes), "split")
     return out.withColumn("elastic_net", F.lit(float(a))).withColumn("reg_param", F.lit(float(r)))
 
 

@@ -4,6 +4,12 @@ import os
 import subprocess
 import sys
 
+import pytest
+
+from tabclass import config
+from tabclass.plans import model as Mdl
+from tabclass.plans import scoring, training, trials
+
 APPLICATION = """
 import sys
 from pyspark.sql import SparkSession
@@ -31,3 +37,38 @@ def test_second_application_loads_the_model_of_the_first(tables_dir, scratch):
     loaded = application(tables_dir, scratch, "predict")
     line = [x for x in trained.stdout.splitlines() if x.startswith("MODEL")]
     assert line and line == [x for x in loaded.stdout.splitlines() if x.startswith("MODEL")]
+
+
+@pytest.fixture(scope="module")
+def quick_model(spark, tables_dir):
+    return trials.fit_on(trials.counted(trials.valid_evaluations(spark, tables_dir)))
+
+
+def test_each_effect_is_what_one_usual_value_takes_away(spark, tables_dir, quick_model):
+    cars = spark.read.parquet(f"{tables_dir}/price_requests.parquet").select(*config.FEATURES)
+    explained = scoring.explain(quick_model, cars).collect()
+    scorable = scoring.predict(quick_model, cars.distinct(), None).where("status = 'scored'")
+    assert len(explained) == scorable.count()
+    usual, labels = Mdl.most_frequent_values(quick_model), Mdl.model_labels(quick_model)
+    some = explained[::max(1, len(explained) // 12)]
+    variants = [[r[f] if f != g else usual[f] for f in config.FEATURES] for r in some for g in (None, *config.FEATURES)]
+    table = spark.createDataFrame([(i, *v) for i, v in enumerate(variants)], ["at", *config.FEATURES])
+    found = [r.probability for r in quick_model.transform(table).orderBy("at").collect()]
+    for at, r in enumerate(some):
+        p = [v[labels.index(r.predicted_category)] for v in found[6 * at:6 * at + 6]]
+        effects = [r[f"{f}_effect"] for f in config.FEATURES]
+        assert r.probability == pytest.approx(p[0]) and p[0] == max(found[6 * at])
+        assert effects == pytest.approx([p[0] - other for other in p[1:]])
+        assert r.main_feature == (config.FEATURES[effects.index(max(effects))] if max(effects) > 0 else None)
+
+
+def test_missing_categories_are_filled_by_the_saved_model(spark, data_root, scratch, quick_model, monkeypatch):
+    odd = f"{data_root}/odd"
+    with pytest.raises(LookupError, match="no trained model"):
+        scoring.fill_missing_buying(spark, f"{scratch}/nowhere")
+    monkeypatch.setattr(training, "current_model", lambda *_: training.TrainedModel("", quick_model, *[None] * 3))
+    filled = scoring.fill_missing_buying(spark, odd).collect()
+    rows = spark.read.parquet(f"{odd}/car_evaluations.parquet").where("buying IS NULL OR buying = ''")
+    assert sorted(str(r.eval_id) for r in filled) == sorted(str(r.eval_id) for r in rows.collect())
+    assert {r.status for r in filled} >= {"scored", "rejected_missing"}
+    assert all((r.status == "scored") == (r.predicted_category is not None) for r in filled)
