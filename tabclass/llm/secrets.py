@@ -73,6 +73,25 @@ ALLOWED = (
 )
 
 
+# Letters of one case too many for _PART: a key, or a long word.
+_LONG_WORD = re.compile(r"[A-Z]?[a-z]{19,}+|[A-Z]{20,}+")
+#: Frequent pairs of letters in English, French, German and Spanish words.
+COMMON_PAIRS = frozenset("""
+ab ac ad ai al am an ar as at au be bl ca ce ch ci ck co ct da de di do du ea ec ed ee ei el em en er es et eu fe fi fo fr
+ga ge gr gu ha he hi ho ht ia ic id ie ig il im in io ir is it iv ke la ld le li ll lo ly ma me mi mo na nc nd ne ng ni no
+nt ol om on op or os ou pa pe pl po pr qu ra re ri ro rs rt sc se sh si so sp ss st su ta te th ti to tr ts tu ue un ur us
+ut ve vi we wi ze""".split())
+#: Words have at least this share of common pairs; of random strings of 20 letters, one in 200 does.
+WORD_PAIRS = 0.5
+
+
+def shortened(word: re.Match[str]) -> str:
+    """A short word in place of a long one; random letters stay as they are."""
+    letters = word.group().lower()
+    common = sum(letters[at:at + 2] in COMMON_PAIRS for at in range(len(letters) - 1))
+    return "word" if common >= WORD_PAIRS * (len(letters) - 1) else word.group()
+
+
 def known_spans(text: str) -> list[Span]:
     """Assignments, access key ids and hex strings, leftmost and not overlapping within a kind."""
     spans = [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
@@ -118,7 +137,8 @@ def entropy_spans(text: str, classes: Iterable[CharacterClass] = CLASSES,
     spans = []
     for m in _CANDIDATE.finditer(text):
         value = m.group()
-        if any(a.fullmatch(value) for a in allowed):
+        plain = _LONG_WORD.sub(shortened, value)
+        if any(a.fullmatch(plain) for a in allowed):
             continue
         kind = next((c for c in classes if c.pattern.fullmatch(value)), None)
         if kind:
