@@ -84,24 +84,54 @@ def route(patterns: Mapping[str, tuple[Sequence[str | None], int]], targets: Map
             connect(("p", p), ("s", s), passes * words, 0)
     for s, words in targets.items():
         connect(("s", s), "to", round(words), 0)
-    while True:  # augment along the cheapest path until no path is left
-        cost, came, waiting = {"from": 0}, {}, deque(["from"])
+    while True:
+        cost, waiting = {"from": 0}, deque(["from"])
         while waiting:
             node = waiting.popleft()
             for e in out.get(node, ()):
                 if edges[e][1] > 0 and cost[node] + edges[e][2] < cost.get(ends[e], float("inf")):
-                    cost[ends[e]], came[ends[e]] = cost[node] + edges[e][2], e
+                    cost[ends[e]] = cost[node] + edges[e][2]
                     waiting.append(ends[e])
         if "to" not in cost:
             return {p: sum(edges[e ^ 1][1] for e in own) for p, own in supply.items()}
-        path, node = [], "to"
-        while node != "from":
-            path.append(came[node])
-            node = ends[came[node] ^ 1]
-        amount = min(edges[e][1] for e in path)
-        for e in path:
-            edges[e][1] -= amount
-            edges[e ^ 1][1] += amount
+        # The edges of the cheapest paths: all that fits goes through them before costs are compared again.
+        cheapest = {node: [e for e in out.get(node, ()) if cost.get(ends[e]) == cost[node] + edges[e][2]] for node in cost}
+        while _push(edges, ends, cheapest):
+            pass
+
+
+def _push(edges: list[list[int]], ends: Sequence[object], out: Mapping[object, Sequence[int]]) -> bool:
+    """Send flow along shortest paths of these edges until each has a full edge; False if there was none."""
+    level, waiting = {"from": 0}, deque(["from"])
+    while waiting:
+        node = waiting.popleft()
+        for e in out.get(node, ()):
+            if edges[e][1] > 0 and ends[e] not in level:
+                level[ends[e]] = level[node] + 1
+                waiting.append(ends[e])
+    if "to" not in level:
+        return False
+    tried = dict.fromkeys(level, 0)  # edges of each node that lead nowhere any more
+    path: list[int] = []
+    while True:
+        node = ends[path[-1]] if path else "from"
+        if node == "to":
+            amount = min(edges[e][1] for e in path)
+            for e in path:
+                edges[e][1] -= amount
+                edges[e ^ 1][1] += amount
+            path = []
+        elif tried[node] < len(out[node]):
+            e = out[node][tried[node]]
+            if edges[e][1] > 0 and level.get(ends[e]) == level[node] + 1:
+                path.append(e)
+            else:
+                tried[node] += 1
+        elif path:
+            path.pop()
+            tried[ends[path[-1]] if path else "from"] += 1
+        else:
+            return True
 
 
 @dataclass
