@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -83,13 +84,15 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        # A task has one core: the tokenizer's own threads would only take time from other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.path = path
         self.known: dict[str, bytes] = {}
 
     def _ids(self, parts: list[str]) -> list[bytes]:
         new = [part for part in parts if part not in self.known]
         for part, found in zip(new, _tokenizer(self.path).encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
+            self.known[part] = array("I", found.ids).tobytes()
         return [self.known[part] for part in parts]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +100,8 @@ class WordEncoder:
         words = split_words(texts)
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        splittable = pc.if_else(pc.match_substring(words.distinct, _DOTTED_I), None, words.distinct)
+        whole = pc.match_substring(words.distinct, _DOTTED_I)
+        splittable = pc.if_else(whole, None, words.distinct) if pc.any(whole).as_py() else words.distinct
         closed = pc.extract_regex(splittable, pattern=_CLOSED)
         core = pc.coalesce(pc.struct_field(closed, "core"), words.distinct)
         # The strings of special tokens are told apart by case.
