@@ -199,7 +199,7 @@ def test_landed_file_coverage_brute_force(spark, tables_dir, trained):
     out = {(r.file_name, r.landed_at): r for r in scoring.landed_file_coverage(spark, tables_dir).collect()}
     vocab = {}
     for r in queries.feature_vocabularies(spark, tables_dir).collect():
-        vocab.setdefault(r.column_name, set()).add(r.value)
+        vocab.setdefault(r.feature, set()).add(r.value)
     rows = csvsrc.parse_csv_lines(spark.read.parquet(f"{tables_dir}/car_csv_lines.parquet"),
                                   keep=("file_name", "landed_at")).collect()
     expect = {}
