@@ -2,6 +2,7 @@
 
 Every stage works on all that the stage before it kept.  A stage's result is written to
 shared storage and read again by the next, so a lost executor costs at most one stage.
+What a stage has stored on its way is deleted once its result is written.
 All stages but the last return the columns of their input.
 """
 
@@ -15,7 +16,7 @@ from tabclass.llm.mixing import mix_sources
 from tabclass.llm.near_dedup import keep_one_of_each_class
 from tabclass.llm.packing import pack_documents
 from tabclass.llm.quality import keep_good, read_labels
-from tabclass.session import stored
+from tabclass.session import stored_alone
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -56,5 +57,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of ``tables_dir``; returns the packed sequences."""
     docs = read_documents(spark, tables_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+        docs = stored_alone(lambda: stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
     return docs

@@ -39,3 +39,9 @@ def location_key(spark: SparkSession, path: str) -> str:
 def modified(spark: SparkSession, path: str) -> int:
     fs, p = _fs_and_path(spark, path)
     return fs.getFileStatus(p).getModificationTime()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with its files; only for folders that this run has made."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)

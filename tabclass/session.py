@@ -5,10 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabclass.plans import storage
+
 _LOCAL_FALLBACK: dict[int, str] = {}
+#: The folders that ``stored`` has written for the running ``stored_alone``.
+_STEPS: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -57,9 +63,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_path(df.sparkSession, "steps", name, unique=True)
     df.write.parquet(path)
+    steps = _STEPS.get()
+    if steps is not None:
+        steps.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """``stored(make(), name)``, after which the steps that ``make`` stored on its way are deleted.
+
+    Use it where nothing else reads these steps; after a failure they stay.
+    """
+    steps: list[str] = []
+    outer = _STEPS.set(steps)
+    try:
+        made = make()
+    finally:
+        _STEPS.reset(outer)
+    result = stored(made, name)
+    for path in steps:
+        storage.remove_folder(made.sparkSession, path)
+    return result
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet table ``name`` inside ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")
