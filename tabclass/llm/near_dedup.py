@@ -83,6 +83,16 @@ def word_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (keys >> np.uint64(44)).astype(np.int64), keys & np.uint64(2**44 - 1), counts
 
 
+def occurrences(owner: np.ndarray, run: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every occurrence of the word runs, each occurrence an element of its own.
+
+    The plain similarity of these sets is the runs' similarity weighted by their counts.
+    """
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    owner, run = np.repeat(owner, count), np.repeat(run, count)
+    return owner, np.where(nth == 0, run, mix64(run + (nth.astype(np.uint64) << np.uint64(44))))
+
+
 def dart_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, owners: int,
                     coordinates: int) -> np.ndarray:
     """Signatures of ``owners`` weighted sets; row i is all 0 if set i is empty.
@@ -135,10 +145,12 @@ def _sign(repeats: bool):
                 band = np.tile(np.arange(BANDS, dtype=np.uint64), n)
                 for column in range(BAND_SIZE):
                     band = mix64(band ^ signature[:, column], column)
+                if repeats:
+                    owner, run = occurrences(owner, run, count)
                 ends = np.cumsum(np.bincount(owner, minlength=n))
                 short = (run & np.uint64(2**32 - 1)).astype("<u4")
                 runs = [np.sort(short[a:b]).tobytes() for a, b in zip([0, *ends], ends)]
-                whole = [np.repeat(run[a:b], count[a:b] if repeats else 1).tobytes() for a, b in zip([0, *ends], ends)]
+                whole = [run[a:b].tobytes() for a, b in zip([0, *ends], ends)]
                 bands = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()),
                                                  pa.array(band.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(

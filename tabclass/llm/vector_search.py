@@ -8,7 +8,8 @@ The blocks' results are then ranked for each query.
 
 Defined results: vectors that are null, or hold a null or non-finite component, take
 no part; a shorter vector counts as 0 in the missing dimensions; ties go to the smaller
-id; an empty table gives no rows; other columns are ignored.  Scores must fit a 64-bit integer.
+id; rows that repeat an id count once, with the smallest of their vectors; an empty table
+gives no rows; other columns are ignored.  Scores must fit a 64-bit integer.
 """
 
 from __future__ import annotations
@@ -82,13 +83,23 @@ def threshold_search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.nda
     return found
 
 
+def _one_row_per_id(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and ids; all rows of an id are in the same block."""
+    vectors, ids = _matrix(table["vector"], width), table["vec_id"].to_numpy()
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*vectors.T[::-1], ids))
+        vectors, ids = vectors[order], ids[order]
+        first = np.diff(ids, prepend=ids[0] - 1) != 0
+        vectors, ids = vectors[first], ids[first]
+    return vectors, ids
+
+
 def _search_block(k: int):
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         parts = []
         if len(queries) and len(vectors):
             width = max(max(len(v) for v in t["vector"]) for t in (queries, vectors))
-            parts = threshold_search(_matrix(queries["vector"], width), queries["vec_id"].to_numpy(),
-                                     _matrix(vectors["vector"], width), vectors["vec_id"].to_numpy(), k)
+            parts = threshold_search(*_one_row_per_id(queries, width), *_one_row_per_id(vectors, width), k)
         joined = lambda arrays: pa.array(np.concatenate([*arrays, np.zeros(0, np.int64)]).astype(np.int64))
         return pa.table({"query_id": joined([np.full(len(i), q) for q, i, _ in parts]),
                          "vec_id": joined([i for _, i, _ in parts]), "score": joined([s for _, _, s in parts])})
