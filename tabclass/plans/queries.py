@@ -8,6 +8,8 @@ pass.  Values are exact text everywhere: case, spaces and Unicode matter.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from tabclass.operators import profiling as P
 from tabclass.operators import sketches
 from tabclass.operators.lookup import attach_price_range, broadcast_if_small
 from tabclass.operators.vocabulary import code_deviations, encode_with_vocabulary, fit_vocabularies
-from tabclass.session import work_path
+from tabclass.plans import storage
+from tabclass.session import table_path, work_path
 from tabclass.sources import csv as csvsrc
 from tabclass.sources import tables
 
@@ -45,21 +48,30 @@ def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.car_evaluations(spark, tables_dir).select("eval_id", LABEL, *FEATURES)
 
 
+def quarantine_folder(spark: SparkSession, tables_dir: str, table: str) -> str:
+    """Where validation keeps the rejected rows of ``table``; the column ``run`` has the UTC time of each run."""
+    return work_path(spark, "quarantine", f"{table}-{storage.location_key(spark, table_path(tables_dir, table))}")
+
+
+def _new_run(folder: str) -> str:
+    return f"{folder}/run={datetime.now(timezone.utc):%Y-%m-%dT%H.%M.%S.%f}Z"
+
+
 def validate_car_rows(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Accept or reject every training row, naming its first missing column.
 
-    Rejected rows, all columns kept, are written to a quarantine table.
+    Rejected rows, all columns kept, are added to ``quarantine``, by default in ``quarantine_folder``.
     """
     checked = with_validation(tables.car_evaluations(spark, tables_dir), config.REQUIRED_TRAINING)
-    target = quarantine or work_path(spark, "quarantine", "car_evaluations", unique=True)
+    target = quarantine or _new_run(quarantine_folder(spark, tables_dir, "car_evaluations"))
     checked.where(~F.col("accepted")).drop("accepted").write.mode("append").parquet(target)
     return checked.select("eval_id", "source_file", "accepted", "missing_column")
 
 
 def validate_requests(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Check each request for its five values; incomplete requests go to a quarantine table."""
+    """Check each request for its five values; incomplete ones are added to ``quarantine`` (see ``quarantine_folder``)."""
     checked = with_validation(tables.price_requests(spark, tables_dir), FEATURES)
-    target = quarantine or work_path(spark, "quarantine", "price_requests", unique=True)
+    target = quarantine or _new_run(quarantine_folder(spark, tables_dir, "price_requests"))
     checked.where(~F.col("accepted")).drop("accepted").write.mode("append").parquet(target)
     return checked.select("request_id", "received_at", "accepted", "missing_column")
 
