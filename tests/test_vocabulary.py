@@ -1,5 +1,6 @@
 """Vocabulary order: count descending, ties by code point; nulls ignored."""
 
+import hashlib
 import statistics
 
 from tabclass.operators.vocabulary import (code_deviations, collect_vocabularies, encode_with_vocabulary,
@@ -47,6 +48,19 @@ def test_frequent_and_rare_values_are_joined_apart(spark):
     assert found.where("v_code IS NULL").count() == 3_001
 
 
+def test_long_values_take_no_shuffle(spark, capsys):
+    # Two texts that differ only at their ends, and the digest of one of them as a text of its own.
+    texts = ["long " * 4_000 + end for end in "ab"]
+    texts.append(hashlib.sha256(texts[0].encode()).hexdigest())
+    vocab = spark.createDataFrame([("v", t, 1, code) for code, t in enumerate(texts)],
+                                  "column_name STRING, value STRING, rows BIGINT, code INT")
+    rows = spark.createDataFrame([(t,) for t in [*texts, texts[0] + "c"]], "v STRING")
+    found = encode_with_vocabulary(rows, vocab, ["v"], max_broadcast=10_000)
+    assert {r.v: r.v_code for r in found.collect()} == {texts[0]: 0, texts[1]: 1, texts[2]: 2, texts[0] + "c": None}
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_deviations_come_from_the_counts(spark):
     rows = spark.createDataFrame([(v, "same", None) for v in "aaaabbbcd"], "v STRING, w STRING, n STRING")
     found = {r.column_name: r.std_dev for r in code_deviations(fit_vocabularies(rows, ["v", "w", "n"])).collect()}
