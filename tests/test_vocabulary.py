@@ -48,7 +48,7 @@ def test_frequent_and_rare_values_are_joined_apart(spark):
     assert found.where("v_code IS NULL").count() == 3_001
 
 
-def test_long_values_take_no_shuffle(spark, capsys):
+def test_long_values_take_no_shuffle(spark, capsys, request):
     # Two texts that differ only at their ends, and the digest of one of them as a text of its own.
     texts = ["long " * 4_000 + end for end in "ab"]
     texts.append(hashlib.sha256(texts[0].encode()).hexdigest())
@@ -56,6 +56,9 @@ def test_long_values_take_no_shuffle(spark, capsys):
                                   "column_name STRING, value STRING, rows BIGINT, code INT")
     rows = spark.createDataFrame([(t,) for t in [*texts, texts[0] + "c"]], "v STRING")
     found = encode_with_vocabulary(rows, vocab, ["v"], max_broadcast=10_000)
+    # Spark would also broadcast these few rows by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
     assert {r.v: r.v_code for r in found.collect()} == {texts[0]: 0, texts[1]: 1, texts[2]: 2, texts[0] + "c": None}
     found.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
