@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseMatrix, Vectors
 from pyspark.sql import functions as F
 
 from tabclass import config
@@ -140,3 +141,17 @@ def test_vocabularies_in_tables_give_the_same_model(spark, prepared, scratch, mo
         assert sorted(map(repr, scoring.predict(loaded, requests, None).collect())) == found[-1]
         assert Mdl.model_labels(loaded) == p.labels
     assert found[0] == found[1]
+
+
+def test_labels_without_coefficients_are_scored_as_one_class(spark):
+    rows = spark.createDataFrame([(Vectors.dense(x, y),) for x in range(-4, 5) for y in range(-4, 5)], [Mdl.MODEL_FEATURES_COL])
+    # Labels 1 and 4 have coefficients; 0, 2, 3 and 5 only intercepts.
+    matrix = SparseMatrix(6, 2, [0, 1, 3], [1, 1, 4], [0.9, -0.4, 1.1])
+    whole = Mdl.new_regression_model(matrix, np.array([0.1, 0.3, 1.2, 0.8, -0.5, -2.0])).setFeaturesCol(Mdl.MODEL_FEATURES_COL)
+    grouped = Mdl.group_labels(whole)
+    assert grouped.lr.numClasses == 3 and list(grouped.named) == [1, 2, 4]
+    for full, short in zip(whole.transform(rows).collect(),
+                           grouped.lr.transform(rows).withColumn("named", grouped.probabilities()).collect()):
+        assert grouped.named[int(short.prediction)] == full.prediction
+        assert short.probability.toArray()[grouped.class_of] * grouped.share == pytest.approx(full.probability.toArray())
+        assert short.named == pytest.approx(full.probability.toArray()[grouped.named])
