@@ -17,12 +17,17 @@ def clean(value: str | Column) -> Column:
 
     Inner spaces, accents and spellings stay.  Cleaning twice equals cleaning once.
     """
-    return F.nullif(F.lower(F.btrim(F.col(value) if isinstance(value, str) else value, F.lit(WHITE_SPACE))), F.lit(""))
+    text = F.col(value) if isinstance(value, str) else value
+    # Trimming a set of characters is slow, and most values begin and end with a visible ASCII character.
+    bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.nullif(F.lower(F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))), F.lit(""))
 
 
 def with_clean_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``df`` with these columns cleaned in place."""
-    return df.withColumns({c: clean(c) for c in columns})
+    # Exploding one struct a row makes Spark clean each value once; otherwise every filter and later use cleans it again.
+    cleaned = df.select("*", F.inline(F.array(F.struct(*[clean(c).alias(f"_clean_{c}") for c in columns]))))
+    return cleaned.select(*[F.col(f"_clean_{c}").alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
 def first_failing(columns: Sequence[str], allowed: Mapping[str, Sequence[str]]) -> Column:

@@ -73,3 +73,9 @@ def test_statuses_by_sql(spark, tables_dir, trained):
         count(*) FROM price_requests GROUP BY 1"""
     priced = clean_pricing.price_clean_requests(trained, tables.price_requests(spark, tables_dir), tables.price_bands(spark, tables_dir))
     assert {tuple(r) for r in priced.groupBy("status").count().collect()} == set(duckdb_rows(tables_dir, sql)[1])
+
+
+def test_each_value_is_cleaned_once(spark, capsys):
+    rows = spark.range(3).selectExpr("id AS eval_id", *[f"concat(' High', id) AS {c}" for c in config.REQUIRED_TRAINING])
+    clean_pricing.clean_rows(rows).where(F.col("rejected_column").isNull()).explain()
+    assert capsys.readouterr().out.count("lower(") == len(config.REQUIRED_TRAINING)
