@@ -1,6 +1,7 @@
 """Model fitting, scoring, persistence and request status on small made-up tables."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.ml.linalg import SparseMatrix, Vectors
 from pyspark.sql import functions as F
 
 from tabclass import config
+from tabclass.operators import regression as R
 from tabclass.plans import model as Mdl
 from tabclass.plans import scoring
 from tabclass.plans import training as T
@@ -155,3 +157,13 @@ def test_labels_without_coefficients_are_scored_as_one_class(spark):
         assert grouped.named[int(short.prediction)] == full.prediction
         assert short.probability.toArray()[grouped.class_of] * grouped.share == pytest.approx(full.probability.toArray())
         assert short.named == pytest.approx(full.probability.toArray()[grouped.named])
+
+
+def test_folds_are_evaluated_together_as_one_by_one(spark, tables_dir):
+    p = Mdl.prepare(spark.read.parquet(f"{tables_dir}/car_evaluations.parquet").dropna(), Mdl.TrainingSettings())
+    train = p.table.where("split = 'train' AND scorable")
+    fits = Mdl.fit_regressions(p, train, [R.Penalty(0, 0.5, 0.001), R.Penalty(0, 0.0, 0.1)])
+    for metric in ("weightedRecall", "f1", "weightedPrecision"):
+        own = replace(p, settings=replace(p.settings, metric=metric))
+        assert Mdl.evaluate_folds(own, train, fits * 2, [0, 0, 1, 1]) == pytest.approx(
+            [Mdl.evaluate(fit, train.where(F.col("fold") == fold), metric) for fold in (0, 1) for fit in fits])
